@@ -45,15 +45,16 @@ def normal(seed: int, salt: str, *keys: Column, mean: float = 0.0, sd: float = 1
 
 
 def poisson(seed: int, salt: str, *keys: Column, mean: float) -> Column:
-    """Poisson draw by inverting the CDF of a keyed uniform: the count of CDF steps below u."""
+    """Poisson draw by inverting the CDF of a keyed uniform: the number of CDF steps at or below u."""
     u = uniform(seed, salt, *keys)
+    steps = []
     p = math.exp(-mean)
     cdf = p
-    total = F.lit(0)
     k = 0
     while 1.0 - cdf > 1e-16 and k < 200:
-        total = total + F.when(u >= F.lit(cdf), 1).otherwise(0)
+        steps.append(cdf)
         k += 1
         p = p * mean / k
         cdf += p
-    return total.cast("int")
+    cuts = F.array(*[F.lit(c) for c in steps])
+    return F.size(F.filter(cuts, lambda c: c <= u)).cast("int")
