@@ -8,6 +8,7 @@ so the same numbers can be reproduced in any SQL engine that has md5.
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 from pyspark.sql import Column
@@ -58,3 +59,9 @@ def poisson(seed: int, salt: str, *keys: Column, mean: float) -> Column:
         cdf += p
     cuts = F.array(*[F.lit(c) for c in steps])
     return F.size(F.filter(cuts, lambda c: c <= u)).cast("int")
+
+
+def py_uniform(seed: int, salt: str, *keys) -> float:
+    """The same draw as `uniform`, for Python helpers that run inside tasks."""
+    text = ":".join([str(seed), salt] + ["" if k is None else str(k) for k in keys])
+    return int(hashlib.md5(text.encode("utf-8")).hexdigest()[:8], 16) / TWO_POW_32
