@@ -109,7 +109,7 @@ def softmax(scores: Column) -> Column:
 
 def multiclass_log_loss(df: DataFrame, label: str, scores: str, n_classes: int, eps: float = 1e-15) -> DataFrame:
     """Cross-entropy of softmax scores against integer labels; labels outside the classes are padding."""
-    kept = df.where(F.col(label).isNotNull() & F.col(label).between(0, n_classes - 1))
+    kept = df.where(F.col(label).isNotNull() & F.col(label).between(0, n_classes - 1) & F.col(scores).isNotNull())
     probs = softmax(F.slice(F.col(scores).cast("array<double>"), 1, n_classes))
     p = F.element_at(probs, F.col(label).cast("int") + 1)
     return kept.agg(F.count(F.lit(1)).alias("n"), F.avg(-F.log(F.greatest(p, F.lit(eps)))).alias("log_loss"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import decimal
 import glob
 import math
 import os
@@ -21,6 +22,8 @@ def duck(data_dir: str, sql: str):
 
 
 def _norm(v, digits):
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
