@@ -427,3 +427,20 @@ SELECT review_id, array_to_string(CASE WHEN len(toks) <= 1 THEN toks WHEN len(ke
          THEN [toks[floor({_u_sql("'42:rd/keep:' || review_id")} * len(toks))::INT + 1]] ELSE kept END, ' ') AS text
 FROM k
 """
+
+
+def word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest other words of each learned word vector, by L1 and by L2 (ties by word)."""
+    from kiln.operators import vectors
+    from pyspark.sql import Window
+
+    vecs = reviews_word_vectors(spark, data_dir)
+    # a word's id is its rank in word order, so ties on distance break by word
+    numbered = vecs.withColumn("id", F.row_number().over(Window.orderBy("word")).cast("long"))
+    near = vectors.knn(numbered.select("id", F.col("vector").alias("vec")), numbered.select("id", F.col("vector").alias("vec")),
+                       k=10, metrics=("l1", "l2"))
+    words = numbered.select("id", "word")
+    out = near.join(words.withColumnRenamed("id", "query_id"), "query_id").join(
+        words.select(F.col("id").alias("neighbour_id"), F.col("word").alias("neighbour")), "neighbour_id"
+    )
+    return out.select("word", "metric", "rank", "neighbour", "distance")
