@@ -241,3 +241,33 @@ s AS (SELECT label, crs_dep_time / 2400.0 AS s FROM d),
 c AS (SELECT label, s, CASE WHEN s IS NULL THEN NULL WHEN s < 0.0001 THEN 0.0001 WHEN s > 0.9999 THEN 0.9999 ELSE s END AS clipped FROM s)
 SELECT label, s, clipped, -(label * ln(clipped) + (1 - label) * ln(1 - clipped)) AS loss FROM c
 """
+
+
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best test AUC per data set (fraud, delay) and model family (boosted, forest, tree) over depths 4 and 6."""
+    from kiln.plans import fraud
+
+    tasks = {
+        "fraud": (fraud._model_frame(fraud.split_transactions(spark, data_dir)), fraud.FEATURES, "label"),
+        "delay": (models.with_missing_as(split_dataset(spark, data_dir), FEATURES), FEATURES, "label"),
+    }
+    rows = []
+    for dataset, (frame, feats, label) in tasks.items():
+        frame = frame.cache()
+        train = frame.where("split = 'train'")
+        test = frame.where("split = 'test'")
+        for family in ("boosted", "forest", "tree"):
+            best = None
+            for depth in (4, 6):
+                model = models.fit_pipeline(train, feats, models.classifier(family, label, max_depth=depth, rounds=10))
+                auc = metrics.roc_auc(models.positive_probability(model, test), label, "probability_1").first()["auc"]
+                if auc is not None and (best is None or auc > best):
+                    best = auc
+            rows.append((dataset, family, best))
+        frame.unpersist()
+    scores = spark.createDataFrame(rows, "dataset string, family string, auc double")
+    wide = scores.groupBy("dataset").pivot("family", ["boosted", "forest", "tree"]).agg(F.max("auc"))
+    best_model = F.sort_array(
+        F.array(*[F.struct((-F.coalesce(F.col(f), F.lit(-1.0))).alias("s"), F.lit(f).alias("f")) for f in ("boosted", "forest", "tree")])
+    )[0]["f"]
+    return wide.select("dataset", "boosted", "forest", "tree", best_model.alias("best_model"))

@@ -215,3 +215,140 @@ SELECT txn_id, v1 * v2 AS ab, v1 * v2 * v3 AS abc, v1 * v2 * v3 * v4 * v5 AS abc
        v1 * sin(v2) AS a_sin_b, v1 * exp(v2) * sin(v3) AS a_exp_b_sin_c
 FROM card_txns
 """
+
+
+# Ingest, trained model, publishing and the alert map's city lookup.
+
+FEATURES = ["time_s"] + V_COLUMNS + ["amount"]
+MODEL_NAME = "fraud"
+
+
+def card_schema() -> str:
+    return "txn_id bigint, time_s double, " + ", ".join(f"v{i} double" for i in range(1, 29)) + ", amount double, class int"
+
+
+def fraud_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw exports read under a fixed schema; invalid rows quarantined with a reason; the rest written
+    to the transactions table (replace mode) and read back through SQL.
+    """
+    from kiln.sources.workspace import run_dir
+
+    raw = spark.read.schema(card_schema()).parquet(f"{data_dir.rstrip('/')}/card_txns.parquet")
+    reason = (
+        F.when(F.col("amount").isNull(), F.lit("amount is missing"))
+        .when(F.col("amount") < 0, F.lit("amount is negative"))
+        .when(F.col("class").isNull() | ~F.col("class").isin(0, 1), F.lit("class is not 0 or 1"))
+    )
+    checked = raw.withColumn("_reason", reason)
+    folder = run_dir(spark, "fraud_ingest")
+    checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason").write.parquet(f"{folder}/quarantine")
+    valid = checked.where(F.col("_reason").isNull()).drop("_reason")
+    table = "kiln_transactions"
+    valid.write.mode("overwrite").option("path", f"{folder}/transactions").saveAsTable(table)
+    return spark.sql(f"SELECT * FROM {table}")
+
+
+def append_transactions(spark: SparkSession, rows: DataFrame, table: str = "kiln_transactions") -> None:
+    """Append more valid rows to the transactions table."""
+    rows.write.mode("append").saveAsTable(table)
+
+
+def _model_frame(df: DataFrame) -> DataFrame:
+    return df.withColumn("amount", F.coalesce(F.col("amount"), F.lit(-1.0))).withColumn("label", F.col("class").cast("double"))
+
+
+def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
+    """Weight n / (2 n_c) per row, so both classes weigh the same in training."""
+    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("_nc"))
+    total = df.agg(F.count(F.lit(1))).scalar()
+    return df.join(F.broadcast(counts), label).withColumn("weight", total / (F.lit(2.0) * F.col("_nc"))).drop("_nc")
+
+
+def train_fraud_model(spark: SparkSession, data_dir: str, rounds: int = 20, max_depth: int = 5):
+    """(model, split frame): boosted trees on the weighted train split of the distinct transactions."""
+    from kiln.operators import models
+
+    data = _model_frame(split_transactions(spark, data_dir)).cache()
+    train = class_weights(data.where(F.col("split") == "train"))
+    est = models.classifier("boosted", "label", max_depth=max_depth, rounds=rounds, weight="weight")
+    return models.fit_pipeline(train, FEATURES, est), data
+
+
+def heldout_quality(scored: DataFrame, label: str = "label", prob: str = "probability_1") -> DataFrame:
+    pred = scored.withColumn("_pred", F.when(F.col(prob) > 0.5, 1).otherwise(0))
+    rates = metrics.binary_metrics(pred, label, "_pred")
+    auc = metrics.roc_auc(pred, label, prob).select("auc").scalar()
+    loss = metrics.log_loss(pred, label, prob).select("log_loss").scalar()
+    return rates.select("*", auc.alias("auc"), loss.alias("log_loss"))
+
+
+def fraud_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-weighted boosted trees on the stratified train split; held-out quality at threshold 0.5.
+
+    The trained model is saved as a new version for scoring.
+    """
+    from kiln.operators import models
+    from kiln.sources import registry
+
+    model, data = train_fraud_model(spark, data_dir)
+    registry.save_version(spark, MODEL_NAME, model)
+    scored = models.positive_probability(model, data.where(F.col("split") == "test"))
+    q = heldout_quality(scored)
+    n_train = data.where(F.col("split") == "train").agg(F.count(F.lit(1))).scalar()
+    return q.select(
+        n_train.alias("n_train"), F.col("n").alias("n_test"), "accuracy", "precision", "recall", "f1", "auc", "log_loss"
+    )
+
+
+def fraud_model_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the trained model as a new version, load the latest version and score every distinct transaction."""
+    from kiln.operators import models
+    from kiln.sources import registry
+
+    model, data = train_fraud_model(spark, data_dir)
+    registry.save_version(spark, MODEL_NAME, model)
+    version, latest = registry.load_latest(spark, MODEL_NAME)
+    scored = models.positive_probability(latest, data)
+    return scored.select("txn_id", F.col("probability_1").alias("fraud"), F.lit(version).alias("model_version"))
+
+
+def latest_or_trained_model(spark: SparkSession, data_dir: str):
+    """(version, model): the latest published fraud model, training and publishing one when none exists."""
+    from kiln.sources import registry
+
+    if registry.latest_version(spark, MODEL_NAME) == 0:
+        model, _ = train_fraud_model(spark, data_dir)
+        registry.save_version(spark, MODEL_NAME, model)
+    return registry.load_latest(spark, MODEL_NAME)
+
+
+def load_cities(spark: SparkSession, data_dir: str, view: str = "kiln_cities") -> DataFrame:
+    """Cities stored once as a table (a new copy replaces the view's earlier one), with a dense row index."""
+    from pyspark.sql import Window
+
+    from kiln.sources.workspace import run_dir
+
+    folder = run_dir(spark, "cities")
+    cities = read_table(spark, data_dir, "cities")
+    # the city list is fixed (500 rows), so numbering it in one window is bounded
+    cities.withColumn("city_index", F.row_number().over(Window.orderBy("location_id")) - 1).write.parquet(folder)
+    spark.read.parquet(folder).createOrReplaceTempView(view)
+    return spark.table(view)
+
+
+def draw_city(df: DataFrame, cities: DataFrame, seed: int, salt: str, *keys: Column) -> DataFrame:
+    """Attach one uniformly drawn city per row, keyed by the given columns."""
+    from kiln.functions.random import uniform
+
+    n = cities.agg(F.count(F.lit(1))).scalar()
+    idx = F.floor(uniform(seed, salt, *keys) * n).cast("long")
+    keyed = df.withColumn("city_index", idx)
+    return keyed.join(F.broadcast(cities), "city_index", "left").drop("city_index")  # fixed-size city list
+
+
+def fraud_location_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One uniformly drawn city per scoring-request delivery, seeded by (seed, request_id, received_at)."""
+    cities = load_cities(spark, data_dir)
+    req = read_table(spark, data_dir, "fraud_requests").select("request_id", "received_at")
+    out = draw_city(req, cities, SEED, "city", F.col("request_id"), F.unix_micros("received_at"))
+    return out.select("request_id", "received_at", "location_id", "city", "latitude", "longitude")
