@@ -57,3 +57,21 @@ def predict_ratings(model: RatingModel, pairs: DataFrame, user: str = "user_id",
     raw = F.lit(model.mean) + F.col("_bu") + F.col("_bi") + F.col("prediction")
     clipped = F.least(F.greatest(raw, F.lit(model.low)), F.lit(model.high))
     return scored.withColumn("_p", clipped.cast("double")).drop("prediction", "_u", "_i", "_bu", "_bi").withColumnRenamed("_p", "prediction")
+
+
+def answer_requests(model: RatingModel, requests: DataFrame, titles: DataFrame | None = None) -> DataFrame:
+    """Predict, for each request (request_id, user_id, items map movie -> rating), the user's rating of
+    every requested movie. Movies or users the model has never seen are left out.
+    """
+    asked = requests.select("request_id", "user_id", F.explode("items").alias("movie_id", "posted_rating"))
+    scored = predict_ratings(model, asked)
+    if titles is not None:
+        scored = scored.join(titles.select("movie_id", "title"), "movie_id", "left")
+    cols = ["request_id", "user_id", "movie_id"] + (["title"] if titles is not None else []) + ["posted_rating", "prediction"]
+    return scored.select(*cols)
+
+
+def json_responses(answers: DataFrame) -> DataFrame:
+    """One JSON object per request mapping each requested movie id to its predicted rating."""
+    per = answers.groupBy("request_id").agg(F.map_from_entries(F.collect_list(F.struct(F.col("movie_id").cast("string"), "prediction"))).alias("m"))
+    return per.select("request_id", F.to_json("m").alias("response"))
