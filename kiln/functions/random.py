@@ -46,19 +46,22 @@ def normal(seed: int, salt: str, *keys: Column, mean: float = 0.0, sd: float = 1
 
 
 def poisson(seed: int, salt: str, *keys: Column, mean: float) -> Column:
-    """Poisson draw by inverting the CDF of a keyed uniform: the number of CDF steps at or below u."""
-    u = uniform(seed, salt, *keys)
-    steps = []
+    """Poisson draw by inverting the CDF of a keyed uniform: the first k whose CDF exceeds u."""
+    return poisson_from_uniform(uniform(seed, salt, *keys), mean)
+
+
+def poisson_from_uniform(u: Column, mean: float) -> Column:
+    """The Poisson(mean) value whose CDF interval holds the uniform u (give u as a column of its own)."""
     p = math.exp(-mean)
     cdf = p
     k = 0
+    expr = None
     while 1.0 - cdf > 1e-16 and k < 200:
-        steps.append(cdf)
+        expr = F.when(u < F.lit(cdf), F.lit(k)) if expr is None else expr.when(u < F.lit(cdf), F.lit(k))
         k += 1
         p = p * mean / k
         cdf += p
-    cuts = F.array(*[F.lit(c) for c in steps])
-    return F.size(F.filter(cuts, lambda c: c <= u)).cast("int")
+    return expr.otherwise(F.lit(k)).cast("int")
 
 
 def py_uniform(seed: int, salt: str, *keys) -> float:

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kiln.functions.random import poisson, uniform
+from kiln.functions.random import poisson_from_uniform, uniform
 from kiln.operators.ranking import add_position
 
 
@@ -105,8 +105,9 @@ def tail_split(df: DataFrame, by: Sequence[str], order: Sequence[str], test: flo
 def bootstrap_bags(df: DataFrame, key: str, n_bags: int, frac: float, seed: int = 42) -> DataFrame:
     """Poisson(frac) copies of every row in each of n_bags bags; rows drawn 0 times are absent."""
     bags = df.select(key, F.explode(F.sequence(F.lit(0), F.lit(n_bags - 1))).alias("bag"))
-    copies = poisson(seed, "bootstrap", F.col("bag"), F.col(key), mean=frac)
-    return bags.select(F.col("bag").cast("int"), key, copies.alias("copies")).where(F.col("copies") > 0)
+    drawn = bags.withColumn("_u", uniform(seed, "bootstrap", F.col("bag"), F.col(key)))
+    copies = poisson_from_uniform(F.col("_u"), mean=frac)
+    return drawn.select(F.col("bag").cast("int"), key, copies.alias("copies")).where(F.col("copies") > 0)
 
 
 def bernoulli_keep(df: DataFrame, key: str, prob: Column, seed: int, salt: str) -> DataFrame:

@@ -152,14 +152,15 @@ def flights_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     data = _model_frame(spark, data_dir).withColumn("delay", F.col("arr_delay").cast("double"))
     train = data.where("split = 'train'")
     model = models.fit_boosted_regressor(train, FEATURES, "delay", rounds=50)
-    bounds = train.agg(F.min("delay").alias("lo"), F.max("delay").alias("hi"), F.avg("delay").alias("mean"))
+    lo = train.agg(F.min("delay")).scalar()
+    hi = train.agg(F.max("delay")).scalar()
+    mean = train.agg(F.avg("delay")).scalar()
     scored = model.transform(data.where("split = 'test'")).drop(models.FEATURES)
-    scored = scored.join(F.broadcast(bounds), how="inner")  # one row of train statistics
-    clipped = F.least(F.greatest(F.col("prediction"), F.col("lo")), F.col("hi"))
+    clipped = F.least(F.greatest(F.col("prediction"), lo), hi)
     return scored.agg(
         F.count(F.lit(1)).alias("n_test"),
         F.sqrt(F.avg(F.pow(clipped - F.col("delay"), 2))).alias("rmse"),
-        F.sqrt(F.avg(F.pow(F.col("mean") - F.col("delay"), 2))).alias("baseline_rmse"),
+        F.sqrt(F.avg(F.pow(mean - F.col("delay"), 2))).alias("baseline_rmse"),
     )
 
 
@@ -168,14 +169,13 @@ def flights_decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = ["crs_dep_time", "distance"]
     train = _model_frame(spark, data_dir).where("split = 'train'")
     model = models.fit_pipeline(train, feats, models.classifier("tree", "label", max_depth=5))
-    b = train.agg(*[F.min(c).alias(f"{c}_lo") for c in feats], *[F.max(c).alias(f"{c}_hi") for c in feats])
+    b = train.agg(*[F.min(c).alias(f"{c}_lo") for c in feats], *[F.max(c).alias(f"{c}_hi") for c in feats]).first()
     n = 200
     grid = spark.range(n * n).select((F.col("id") / n).cast("int").alias("i"), (F.col("id") % n).cast("int").alias("j"))
-    grid = grid.join(F.broadcast(b), how="inner")  # one row of bounds
 
     def axis(c: str, idx: str) -> Column:
-        lo, hi = F.col(f"{c}_lo") - 1, F.col(f"{c}_hi") + 1
-        return (lo + (hi - lo) * F.col(idx) / F.lit(n - 1)).cast("double")
+        lo, hi = float(b[f"{c}_lo"]) - 1, float(b[f"{c}_hi"]) + 1
+        return (F.lit(lo) + F.lit(hi - lo) * F.col(idx) / F.lit(n - 1)).cast("double")
 
     points = grid.select("i", "j", axis("crs_dep_time", "i").alias("crs_dep_time"), axis("distance", "j").alias("distance"))
     scored = model.transform(points)
