@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 
 from kiln.functions.random import py_uniform, uniform
 from kiln.functions.text import STOP_WORDS
+from kiln.operators.parallel import spread
+from kiln.sources.workspace import materialize
 from kiln.operators.text import rank_tokens_by_count, token_counts
 
 
 def synonym_pairs(df: DataFrame, tokens: str) -> DataFrame:
     """(token, synonym): distinct tokens ranked by count (descending, then token); ranks 2k and 2k+1 pair up."""
-    ranked = rank_tokens_by_count(token_counts(df, tokens)).select("token", "rank")
+    counts = materialize(token_counts(df, tokens), "token_counts")
+    ranked = rank_tokens_by_count(counts).select("token", "rank")
     partner = ranked.select(F.col("token").alias("synonym"), F.col("rank").bitwiseXOR(F.lit(1)).alias("rank"))
     return ranked.join(partner, "rank", "inner").select("token", "synonym")
 
@@ -86,7 +89,7 @@ def random_insert(
     maps = synonym_maps(df, [key], tokens, synonyms, stop_words=()).groupBy(key).agg(
         F.collect_list("token").alias("_w"), F.collect_list("synonym").alias("_s")
     )
-    out = df.join(maps, key, "left")
+    out = spread(df.join(maps, key, "left"), key)
 
     @F.pandas_udf("array<string>")
     def fold(keys: pd.Series, toks: pd.Series, words: pd.Series, syns: pd.Series) -> pd.Series:
@@ -125,7 +128,7 @@ def random_swap(
         return pd.Series([_swap_tokens(k, t, seed, alpha, salt, tries) for k, t in zip(keys, toks)])
 
     dk = (draw_key if draw_key is not None else F.col(key)).cast("string")
-    return df.withColumn(tokens, fold(dk, F.col(tokens)))
+    return spread(df, key).withColumn(tokens, fold(dk, F.col(tokens)))
 
 
 def random_delete(df: DataFrame, keys: Sequence[str], tokens: str, seed: int, p: float = 0.1, salt: str = "rd") -> DataFrame:

@@ -17,26 +17,37 @@ from kiln.operators.ranking import add_position
 
 
 def first_appearance_dictionary(
-    df: DataFrame, columns: Sequence[str], order_key: Column, order: Sequence[Column], id_name: str = "id"
+    df: DataFrame,
+    columns: Sequence[str],
+    order_key: Column,
+    order: Sequence[Column],
+    id_name: str = "id",
+    key_bound: Column | None = None,
 ) -> DataFrame:
     """One dictionary over the values of `columns`, numbered from 0 in order of first appearance.
 
     Rows are read in `order` (a list of sortable columns); all values of the
     first column come before any of the second, and so on. `order_key` is a
     numeric column that never decreases along `order` (used to spread work).
+    With `key_bound`, the key is known to lie in [0, key_bound) and roughly
+    uniformly, so the work is spread by fixed cuts instead of measured quantiles.
     """
     stacked = None
     for pos, c in enumerate(columns):
         part = df.select(
             F.col(c).alias("value"),
             F.struct(F.lit(pos).alias("_pos"), *[o.alias(f"_o{i}") for i, o in enumerate(order)]).alias("_first"),
-            (F.lit(pos) * F.lit(1e15) + order_key.cast("double")).alias("_key"),
+            (
+                (F.lit(float(pos)) + order_key.cast("double") / key_bound) / F.lit(float(len(columns)))
+                if key_bound is not None
+                else F.lit(pos) * F.lit(1e15) + order_key.cast("double")
+            ).alias("_key"),
         )
         stacked = part if stacked is None else stacked.unionByName(part)
     firsts = stacked.where(F.col("value").isNotNull()).groupBy("value").agg(
         F.min("_first").alias("_first"), F.min("_key").alias("_key")
     )
-    numbered = add_position(firsts, ["_first", "value"], "_key", name=id_name)
+    numbered = add_position(firsts, ["_first", "value"], "_key", name=id_name, uniform_key=key_bound is not None)
     return numbered.select("value", F.col(id_name).cast("int").alias(id_name))
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kiln.operators.parallel import spread
+
 
 def similarity(a: str, b: str) -> float:
     """2M/T with M from recursive longest common substrings (no junk heuristics)."""
@@ -105,7 +107,7 @@ def best_match(
         F.collect_list(_candidate_struct(ref, team, stadium, lat, lon)).alias("_cands")
     )
     distinct = names.select(F.col(name).alias("name")).where(F.col("name").isNotNull()).distinct()
-    probes = distinct.select("name", F.explode(length_band(F.length("name"), threshold)).alias("_len"))
+    probes = spread(distinct, "name").select("name", F.explode(length_band(F.length("name"), threshold)).alias("_len"))
     joined = probes.join(F.broadcast(by_len), "_len", "inner")  # one row per distinct reference length
     scored = joined.select("name", F.explode(score_udf(threshold, True)(F.col("name"), F.col("_cands"))).alias("m"))
     key = F.struct((-F.col("m.similarity")).alias("s"), F.col("m.team").alias("t"), F.col("m.stadium").alias("st"))
@@ -126,7 +128,7 @@ def blocked_matches(
     blocks = ref.select(block.alias("_code"), cand.alias("_c")).groupBy("_code").agg(
         F.collect_list("_c").alias("_cands")
     )
-    keyed = pairs.select(F.col(name).alias("name"), F.col(code).alias("code")).distinct()
+    keyed = spread(pairs.select(F.col(name).alias("name"), F.col(code).alias("code")).distinct(), "name")
     joined = keyed.join(blocks, keyed["code"] == blocks["_code"], "left")
     scored = joined.select("name", "code", F.explode_outer(score_udf(threshold, False)(F.col("name"), F.col("_cands"))).alias("m"))
     return scored.select("name", "code", F.col("m.team").alias("team"), F.col("m.stadium").alias("stadium"),

@@ -99,19 +99,17 @@ def log_loss(df: DataFrame, label: str, prob: str, eps: float = 1e-15) -> DataFr
     return df.agg(F.count(F.lit(1)).alias("n"), F.avg(log_loss_term(F.col(label), F.col(prob), eps)).alias("log_loss"))
 
 
-def softmax(scores: Column) -> Column:
-    """Softmax of an array of scores, shifted by the maximum before exp."""
+def softmax_at(scores: Column, index: Column) -> Column:
+    """Softmax probability of the score at 0-based `index`, shifted by the maximum before exp."""
     m = F.array_max(scores)
-    exps = F.transform(scores, lambda s: F.exp(s - m))
-    total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + x)
-    return F.transform(exps, lambda e: e / total)
+    total = F.aggregate(scores, F.lit(0.0), lambda acc, x: acc + F.exp(x - m))
+    return F.exp(F.element_at(scores, index + 1) - m) / total
 
 
 def multiclass_log_loss(df: DataFrame, label: str, scores: str, n_classes: int, eps: float = 1e-15) -> DataFrame:
     """Cross-entropy of softmax scores against integer labels; labels outside the classes are padding."""
     kept = df.where(F.col(label).isNotNull() & F.col(label).between(0, n_classes - 1) & F.col(scores).isNotNull())
-    probs = softmax(F.slice(F.col(scores).cast("array<double>"), 1, n_classes))
-    p = F.element_at(probs, F.col(label).cast("int") + 1)
+    p = softmax_at(F.slice(F.col(scores).cast("array<double>"), 1, n_classes), F.col(label).cast("int"))
     return kept.agg(F.count(F.lit(1)).alias("n"), F.avg(-F.log(F.greatest(p, F.lit(eps)))).alias("log_loss"))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.functions.random import normal, py_uniform, uniform
+from kiln.operators.parallel import spread
 
 
 def row_mean(cols: Sequence[Column]) -> Column:
@@ -147,7 +148,7 @@ def time_warp(
     at most its recording length.
     """
     schema = df.schema
-    return df.groupBy(key).applyInPandas(lambda pdf: _warp_series(pdf, key, step, channels, seed, sigma, knot), schema=schema)
+    return spread(df, key).groupBy(key).applyInPandas(lambda pdf: _warp_series(pdf, key, step, channels, seed, sigma, knot), schema=schema)
 
 
 def rotate(df: DataFrame, key: str, channels: Sequence[str], seed: int) -> DataFrame:

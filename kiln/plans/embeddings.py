@@ -108,10 +108,22 @@ def k_max_pool(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_k_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Softmax over each vector as class scores; the 5 most probable classes 'class_<i>'."""
     e = _embeddings(spark, data_dir)
-    probs = metrics.softmax(F.col("embedding").cast("array<double>"))
-    keyed = F.transform(probs, lambda p, i: F.struct((-p).alias("np"), i.alias("i"), p.alias("p")))
-    top = F.slice(F.array_sort(keyed), 1, 5)
-    rows = e.select("vec_id", F.posexplode(top).alias("_r", "_s"))
+
+    @F.pandas_udf("array<struct<i:int,p:double>>")
+    def softmax_top(scores: pd.Series) -> pd.Series:
+        out = []
+        for s in scores:
+            if s is None or len(s) == 0:
+                out.append(None)
+                continue
+            x = np.asarray(s, dtype=np.float64)
+            ex = np.exp(x - x.max())
+            p = ex / ex.sum()
+            order = np.lexsort((np.arange(len(p)), -p))[:5]
+            out.append([{"i": int(i), "p": float(p[i])} for i in order])
+        return pd.Series(out)
+
+    rows = e.select("vec_id", F.posexplode(softmax_top(F.col("embedding"))).alias("_r", "_s"))
     return rows.select(
         "vec_id",
         (F.col("_r") + 1).cast("int").alias("rank"),

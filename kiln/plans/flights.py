@@ -16,7 +16,7 @@ from kiln.operators.encoders import encode, first_appearance_dictionary, narrow_
 from kiln.operators.ranking import add_position
 from kiln.operators.splits import bootstrap_bags, random_split
 from kiln.sources.tables import read_table
-from kiln.sources.workspace import run_dir
+from kiln.sources.workspace import materialize, run_dir
 
 SEED = 42
 NARROW = ["year", "month", "day_of_month", "day_of_week", "crs_dep_time", "crs_arr_time", "flight_num", "distance"]
@@ -40,15 +40,16 @@ def delay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = read_table(spark, data_dir, "flights").where(F.col("arr_delay").isNotNull())
     keyed = flights.withColumn("_order_key", _row_order_key())
     numbered = add_position(keyed, [F.col(c) for c in ALL_COLUMNS], "_order_key", name="r")
-    return numbered.drop("_order_key")
+    return materialize(numbered.drop("_order_key"), "flights_numbered")
 
 
 def build_delay_dataset(spark: SparkSession, data_dir: str, keep_row_number: bool = False) -> DataFrame:
     rows = delay_rows(spark, data_dir)
     order = [F.col("r")]
     key = F.col("r")
-    carriers = first_appearance_dictionary(rows, ["unique_carrier"], key, order)
-    airports = first_appearance_dictionary(rows, ["origin", "dest"], key, order)
+    n = rows.agg(F.count(F.lit(1)) + 1).scalar()  # r lies in [0, n)
+    carriers = first_appearance_dictionary(rows, ["unique_carrier"], key, order, key_bound=n)
+    airports = first_appearance_dictionary(rows, ["origin", "dest"], key, order, key_bound=n)
     folder = run_dir(spark, "flights_dictionaries")
     carriers.write.parquet(f"{folder}/carrier")
     airports.write.parquet(f"{folder}/airport")

@@ -45,10 +45,17 @@ def football_blocked_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.blocked_matches(pairs, "name", "code", stadiums, country_code(F.col("country")), "team", "stadium", 0.5)
 
 
+def located_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The name-to-club result, computed once and stored, so that every later use reads it back."""
+    folder = run_dir(spark, "football_name_matches")
+    football_team_matching(spark, data_dir).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def resolved_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matches with the coordinates of both ends (NULL when a name has no located club)."""
     m = read_table(spark, data_dir, "matches")
-    places = football_team_matching(spark, data_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    places = located_names(spark, data_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     home = places.select(F.col("name").alias("home"), F.col("latitude").alias("home_lat"), F.col("longitude").alias("home_lon"))
     away = places.select(F.col("name").alias("visitor"), F.col("latitude").alias("visitor_lat"), F.col("longitude").alias("visitor_lon"))
     return m.join(home, "home", "left").join(away, "visitor", "left")
@@ -91,7 +98,9 @@ def football_path_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def football_route_raster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes drawn on an 850 x 600 grid spanning the projected points; counts per pixel and equalised intensity."""
-    m = football_routes_mercator(spark, data_dir).dropna()
+    folder = run_dir(spark, "football_routes")
+    football_routes_mercator(spark, data_dir).dropna().write.parquet(folder)
+    m = spark.read.parquet(folder)
     b = m.agg(
         F.least(F.min("home_x"), F.min("visitor_x")).alias("x0"), F.greatest(F.max("home_x"), F.max("visitor_x")).alias("x1"),
         F.least(F.min("home_y"), F.min("visitor_y")).alias("y0"), F.greatest(F.max("home_y"), F.max("visitor_y")).alias("y1"),

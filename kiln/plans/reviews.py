@@ -29,6 +29,7 @@ from kiln.functions.text import (
 )
 from kiln.functions.udfs import ascii_fold, chunk_text, unescape_html
 from kiln.operators import augment_text, text
+from kiln.operators.parallel import spread
 from kiln.operators.ranking import add_position
 from kiln.operators.splits import weighted_split
 from kiln.sources.tables import read_table
@@ -228,7 +229,7 @@ def reviews_shuffle_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_chunk_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chunks of at most 500 characters, cut at paragraph, line, word, then character boundaries."""
-    r = distinct_reviews(spark, data_dir).where(F.length("review_text") > 0)
+    r = spread(distinct_reviews(spark, data_dir).where(F.length("review_text") > 0), "review_id")
     chunks = r.select("review_id", F.explode(chunk_text(F.col("review_text"), 500)).alias("c"))
     return chunks.select("review_id", "c.chunk_index", "c.start", "c.chunk")
 

@@ -36,3 +36,16 @@ def run_dir(spark: SparkSession, label: str) -> str:
 def job_dir(spark: SparkSession, label: str) -> str:
     """A stable folder for state that later runs of the same job reuse (models, ingest logs)."""
     return f"{work_root(spark)}/kiln/{label}"
+
+
+def materialize(df, label: str):
+    """Write an intermediate result once to the shared folder and read it back.
+
+    Later steps (several passes, quantile probes, joins) then read the stored
+    rows instead of recomputing their lineage, and a lost executor costs a
+    re-read rather than a recomputation from the sources.
+    """
+    spark = df.sparkSession
+    folder = run_dir(spark, label)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
