@@ -161,18 +161,19 @@ def well_formed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_split(ratings: DataFrame, ranges=RANGES, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
     """(kept rows, rejected cold-start rows) of all named ranges; rows carry range_name and split."""
-    spark = ratings.sparkSession
-    spec = spark.createDataFrame(
-        ranges, "range_name string, train_from string, train_to string, eval_from string, eval_to string"
-    ).select("range_name", *[F.to_date(c).alias(c) for c in ("train_from", "train_to", "eval_from", "eval_to")])
     d = F.col("rated_on")
-    tagged = ratings.join(
-        F.broadcast(spec),  # one row per named range
-        d.between(F.col("train_from"), F.col("train_to")) | d.between(F.col("eval_from"), F.col("eval_to")),
-        "inner",
+    # every rating is tagged with each named range it falls in, as train or as evaluation; no join is needed
+    tags = F.array(
+        *[
+            F.when(
+                d.between(F.lit(tf).cast("date"), F.lit(tt).cast("date")) | d.between(F.lit(ef).cast("date"), F.lit(et).cast("date")),
+                F.struct(F.lit(name).alias("range_name"), d.between(F.lit(tf).cast("date"), F.lit(tt).cast("date")).alias("_train")),
+            )
+            for name, tf, tt, ef, et in ranges
+        ]
     )
-    is_train = d.between(F.col("train_from"), F.col("train_to"))
-    tagged = tagged.withColumn("_train", is_train).drop("train_from", "train_to", "eval_from", "eval_to")
+    tagged = ratings.select("*", F.explode(F.filter(tags, lambda t: t.isNotNull())).alias("_tag"))
+    tagged = tagged.select(*ratings.columns, "_tag.range_name", "_tag._train")
     train = tagged.where("_train").withColumn("split", F.lit("train")).drop("_train")
     evaluation = tagged.where(~F.col("_train")).drop("_train")
     users = train.select("range_name", "user_id").distinct()
