@@ -224,12 +224,12 @@ def random_sample_interpolate(
         picked = F.row_number().over(w) <= (m - 2)
         kept = F.when(F.col("_n") <= m, F.lit(True)).when(~inner, F.lit(True)).otherwise(picked)
         out = out.withColumn(f"_k_{c}", kept)
-        ordered = Window.partitionBy(key).orderBy(step)
-        prev_w = ordered.rowsBetween(Window.unboundedPreceding, 0)
-        next_w = ordered.rowsBetween(0, Window.unboundedFollowing)
+        # both neighbours come from running frames (one per direction), so each row costs O(1)
+        prev_w = Window.partitionBy(key).orderBy(F.col(step).asc()).rowsBetween(Window.unboundedPreceding, 0)
+        next_w = Window.partitionBy(key).orderBy(F.col(step).desc()).rowsBetween(Window.unboundedPreceding, 0)
         kv = F.when(F.col(f"_k_{c}"), F.struct(F.col(step).alias("s"), F.col(c).alias("v")))
         prev = F.last(kv, ignorenulls=True).over(prev_w)
-        nxt = F.first(kv, ignorenulls=True).over(next_w)
+        nxt = F.last(kv, ignorenulls=True).over(next_w)
         out = out.withColumn(f"_p_{c}", prev).withColumn(f"_q_{c}", nxt)
         p, q = F.col(f"_p_{c}"), F.col(f"_q_{c}")
         frac = (F.col(step) - p["s"]).cast("double") / (q["s"] - p["s"]).cast("double")
