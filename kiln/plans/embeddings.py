@@ -36,12 +36,16 @@ def _vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """8 x 8 RGB images: gray g_i = floor(128 + 255 x_i) clamped to 0..255; G and B are g shifted by 1 and 2."""
     e = _embeddings(spark, data_dir).where(F.size("embedding") == SIDE * SIDE)
-    g = F.transform(
-        "embedding", lambda x: F.least(F.greatest(F.floor(F.lit(128.0) + F.lit(255.0) * x.cast("double")), F.lit(0)), F.lit(255))
-    )
-    rows = e.select("vec_id", "label", g.cast("array<int>").alias("_g"))
     n = SIDE * SIDE
-    pixels = F.transform(F.sequence(F.lit(0), F.lit(3 * n - 1)), lambda i: F.col("_g")[((i / 3).cast("int") + i % 3) % n])
+
+    def gray(x: Column) -> Column:
+        return F.least(F.greatest(F.floor(F.lit(128.0) + F.lit(255.0) * x.cast("double")), F.lit(0)), F.lit(255)).cast("int")
+
+    # each pixel reads the stored vector directly, so no derived array is re-evaluated per element
+    pixels = F.transform(
+        F.sequence(F.lit(0), F.lit(3 * n - 1)), lambda i: gray(F.col("embedding")[((i / 3).cast("int") + i % 3) % n])
+    )
+    rows = e
     return rows.select(
         "vec_id",
         F.concat(F.lit("class_"), F.col("label").cast("string")).alias("label"),
