@@ -241,7 +241,7 @@ def reviews_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     corpus = balanced_corpus(polarity_corpus(spark, data_dir)).withColumn("words", F.split("text", " "))
     grams = NGram(n=2, inputCol="words", outputCol="bigrams")
-    feats = corpus.transform(grams.transform) if False else grams.transform(corpus)
+    feats = grams.transform(corpus)
     feats = feats.withColumn("terms", F.concat("words", "bigrams"))
     pipeline = Pipeline(
         stages=[

@@ -1,6 +1,5 @@
 import math
 
-from pyspark.sql import functions as F
 
 from kiln.plans import series
 from tests.oracle import assert_matches
