@@ -40,7 +40,7 @@ from kiln.sources.workspace import materialize
 ORDER = 5
 CAPACITY = 1 << 22
 END = b"\n"
-_CHUNK = 1 << 22
+_CHUNK = 1 << 20
 _EMPTY = np.int64(-1)
 
 
@@ -253,7 +253,7 @@ def score_texts(docs: DataFrame, training: Column, capacity: int = CAPACITY) ->
             texts = [b" ".join(words) + END for _, words in chunk]
             sizes = np.array([len(t) for t in texts])
             codes = strings_at(texts, ORDER)
-            logs = np.concatenate([ppm.log_probabilities(codes[a : a + (1 << 20)]) for a in range(0, len(codes), 1 << 20)])
+            logs = np.concatenate([ppm.log_probabilities(codes[a : a + (1 << 18)]) for a in range(0, len(codes), 1 << 18)])
             scores = np.add.reduceat(logs, np.cumsum(sizes) - sizes)
             columns: list[list] = [[], [], [], [], []]
             for doc_id, words in chunk:
