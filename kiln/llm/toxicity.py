@@ -53,31 +53,35 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(z, -60, 60))))
 
 
-def _chosen(rows: list[np.ndarray], toxic: np.ndarray, least_chi2: float) -> np.ndarray:
-    """Buckets whose share of rows differs between the labels."""
+def _chosen(rows: list[np.ndarray], toxic: np.ndarray, least_chi2: float, most: int) -> np.ndarray:
+    """The buckets, up to `most`, whose share of rows differs most clearly between the labels."""
     count = [np.bincount(np.concatenate([r for r, t in zip(rows, toxic, strict=True) if t == y] or [np.empty(0, int)]), minlength=BUCKETS) for y in (1, 0)]
     n, n1 = len(toxic), toxic.sum()
     both = count[0] + count[1]
     expected = both * n1 / n
     spread = expected * (1 - n1 / n) * np.maximum(1 - both / n, 1e-9)
     with np.errstate(divide="ignore", invalid="ignore"):
-        return np.flatnonzero((both > 2) & ((count[0] - expected) ** 2 / spread > least_chi2))
+        chi2 = np.where(both > 2, (count[0] - expected) ** 2 / spread, 0)
+    order = np.argsort(-chi2, kind="stable")[:most]
+    return order[chi2[order] > least_chi2]
 
 
-def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, rate: float, rank: int = 4, steps: int = 400, least_chi2: float = 30.0, seed: int = 7) -> FactorizationMachine:
+def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, rate: float, rank: int = 4, terms: int = 256, steps: int = 500, least_chi2: float = 30.0, seed: int = 7) -> FactorizationMachine:
     """Fit by gradient steps (Adam) on the logistic loss; rate: the share of toxic rows outside the sample."""
     column = np.full(BUCKETS, -1, np.int32)
     n, n1 = len(toxic), int(toxic.sum()) if len(toxic) else 0
     prior = float(np.log(rate / (1 - rate)))
     if not 0 < n1 < n:
         return FactorizationMachine(column, prior, np.zeros(0), np.zeros((0, rank)))
-    chosen = _chosen(rows, toxic, least_chi2)
+    chosen = _chosen(rows, toxic, least_chi2, terms)
     column[chosen] = np.arange(len(chosen))
     x = np.zeros((n, len(chosen)), np.float32)
     for i, r in enumerate(rows):
         x[i, column[r][column[r] >= 0]] = 1
     rng = np.random.default_rng(seed)
+    toxic = toxic.astype(np.float32)
     w = [np.array([np.log(n1 / (n - n1))]), np.zeros(len(chosen)), rng.normal(0, 0.05, (len(chosen), rank))]
+    w = [p.astype(np.float32) for p in w]
     m, s = [np.zeros_like(p) for p in w], [np.zeros_like(p) for p in w]
     for step in range(1, steps + 1):
         xv = x @ w[2]
@@ -86,7 +90,7 @@ def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, rate: float, rank: in
         grads = [e.sum(keepdims=True), x.T @ e + 1e-5 * w[1], x.T @ (e[:, None] * xv) - (x.T @ e)[:, None] * w[2] + 1e-4 * w[2]]
         for i, g in enumerate(grads):
             m[i], s[i] = 0.9 * m[i] + 0.1 * g, 0.999 * s[i] + 0.001 * g**2
-            w[i] = w[i] - 0.05 * (m[i] / (1 - 0.9**step)) / (np.sqrt(s[i] / (1 - 0.999**step)) + 1e-8)
+            w[i] = w[i] - np.float32(0.05) * (m[i] / (1 - 0.9**step)) / (np.sqrt(s[i] / (1 - 0.999**step)) + 1e-8)
     shift = prior - float(np.log(n1 / (n - n1)))
     return FactorizationMachine(column, float(w[0][0]) + shift, w[1], w[2])
 
