@@ -211,6 +211,8 @@ def fit_partial_matching(texts: DataFrame, order: int = ORDER, capacity: int = C
         short = counts.groupBy(F.col("string").bitwiseAND(F.lit(int(_low_bytes(k + 1)))).alias("string")).agg(F.sum("n").alias("n"))
         kept = short.where(F.col("n") * capacity >= total).toArrow()
         keys, n = (kept.column(c).to_numpy() for c in ("string", "n"))
+        if not len(keys):
+            break  # longer strings are no more frequent
         by_key = np.argsort(keys)
         levels.append((keys[by_key], n[by_key].astype(np.float64)))
     return PartialMatching(levels if total else [], total)
