@@ -170,7 +170,8 @@ def flights_decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = ["crs_dep_time", "distance"]
     train = _model_frame(spark, data_dir).where("split = 'train'")
     model = models.fit_pipeline(train, feats, models.classifier("tree", "label", max_depth=5))
-    b = train.agg(*[F.min(c).alias(f"{c}_lo") for c in feats], *[F.max(c).alias(f"{c}_hi") for c in feats]).first()
+    known = [F.when(F.col(c) >= 0, F.col(c)) for c in feats]  # missing values were filled with -1
+    b = train.agg(*[F.min(k).alias(f"{c}_lo") for c, k in zip(feats, known, strict=True)], *[F.max(c).alias(f"{c}_hi") for c in feats]).first()
     n = 200
     grid = spark.range(n * n).select((F.col("id") / n).cast("int").alias("i"), (F.col("id") % n).cast("int").alias("j"))
 

@@ -62,11 +62,11 @@ def top_movies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows per movie and a HyperLogLog++ estimate (1% standard error) of distinct raters."""
+    """Rows per movie and a sketch-based estimate of distinct raters, exact to a few per mille for small movies."""
     r = read_table(spark, data_dir, "movie_ratings")
     return r.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
-        F.approx_count_distinct("user_id", rsd=0.01).cast("double").alias("approx_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)).cast("double").alias("approx_users"),
     )
 
 

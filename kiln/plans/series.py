@@ -62,7 +62,7 @@ def fit_bounds(prices: DataFrame) -> DataFrame:
 
 
 def scale(price: Column, lo: Column, hi: Column) -> Column:
-    return F.when(hi == lo, F.lit(0.0)).otherwise((price - lo) / (hi - lo))
+    return F.when(price.isNotNull(), F.when(hi == lo, F.lit(0.0)).otherwise((price - lo) / (hi - lo)))
 
 
 def unscale(scaled: Column, lo: Column, hi: Column) -> Column:
@@ -157,12 +157,14 @@ def stock_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_dir(spark, "stock_forecast")
     scored.where(F.col("split") == "test").select("ticker", "target_date", F.col("y_price").alias("price"), "prediction").write.parquet(folder)
     sq = F.pow(F.col("prediction") - F.col("y_price"), 2)
-    return scored.groupBy("ticker").agg(
+    errors = scored.groupBy("ticker").agg(
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "test").alias("n_test"),
         F.sqrt(F.avg(F.when(F.col("split") == "train", sq))).alias("rmse_train"),
         F.sqrt(F.avg(F.when(F.col("split") == "test", sq))).alias("rmse_test"),
     )
+    # A ticker with too few days for a window has no errors, but keeps its row.
+    return s.select("ticker").distinct().join(errors, "ticker", "left").fillna(0, ["n_train", "n_test"])
 
 
 # Motion recordings.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.streaming.runner import file_stream, run_to_files
-from kiln.streaming.state import chat_updates, final_versions, rolling_mean_updates
+from kiln.streaming.state import chat_updates, final_versions, rolling_mean_updates, settled_means
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, endpoint string, content_type string, body string"
 EVENT_SCHEMA = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
@@ -81,7 +81,7 @@ def rolling_fraud_stream(spark: SparkSession, folder: str, glob: str, out: str,
     scored = score_requests(stream, model).withColumn("_t", F.unix_micros("received_at"))
     updates = rolling_mean_updates(scored, "endpoint", "string", "_t", "request_id", "fraud", n, int(lateness_hours * 3600e6))
     run_to_files(updates, f"{out}/updates", f"{out}/checkpoints/updates")
-    final = final_versions(spark.read.parquet(f"{out}/updates"), ["endpoint", "t", "id", "seq"])
+    final = settled_means(spark.read.parquet(f"{out}/updates"), "endpoint", n)
     return final.select(
         F.col("id").alias("request_id"), F.timestamp_micros("t").alias("received_at"), "endpoint", F.round("mean", 1).alias("rolling_fraud")
     )
@@ -93,7 +93,7 @@ def rolling_event_stream(spark: SparkSession, folder: str, glob: str, out: str,
     keyed = stream.withColumn("_t", F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)"))
     updates = rolling_mean_updates(keyed, "user_id", "bigint", "_t", "event_id", "value", n, int(lateness_hours * 3600e6))
     run_to_files(updates, f"{out}/updates", f"{out}/checkpoints/updates")
-    final = final_versions(spark.read.parquet(f"{out}/updates"), ["user_id", "t", "id", "seq"])
+    final = settled_means(spark.read.parquet(f"{out}/updates"), "user_id", n)
     ts = F.expr("timestampadd(MICROSECOND, t, TIMESTAMP_NTZ'1970-01-01 00:00:00')")
     return final.select(F.col("id").alias("event_id"), "user_id", ts.alias("ts"), F.round("mean", 1).alias("rolling"))
 

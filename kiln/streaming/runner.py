@@ -1,6 +1,6 @@
 """Reading tables as file streams and running streaming queries to completion with checkpoints.
 
-A stream reads the Parquet files of one table (one file per micro-batch), and
+A stream reads the Parquet files of one table, stored as a file or a folder, and
 each query writes to a file sink whose commit log, together with the
 checkpoint, makes a stop and restart lose and repeat nothing.
 """
@@ -10,13 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def file_stream(spark: SparkSession, folder: str, glob: str, schema: str, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, folder: str, glob: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder}/{glob}*")
     )
 
 

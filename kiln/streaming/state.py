@@ -3,9 +3,10 @@
 Rolling mean: per key, the state keeps the rows that may still receive a late
 neighbour (those within `lateness` of the newest time seen) plus the n-1 rows
 before them. A batch merges its rows, recomputes the means from the first
-changed position on, and emits those rows with a per-key version number; the
-final value of a row is its highest version. Exact repeats are told apart by
-a sequence number, since they are interchangeable.
+changed position on, and emits those rows with a per-key version number. These
+are the live means. Rows later than that are in the output too, so the settled
+means are computed from the stored output and don't depend on lateness. Exact
+repeats are told apart by a sequence number.
 """
 
 from __future__ import annotations
@@ -14,12 +15,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+NO_TIME = -(1 << 62)
+
 ROLLING_STATE = (
-    "t array<long>, ids array<long>, seq array<int>, v array<double>, version long, newest long"
+    "t array<long>, ids array<long>, seq array<long>, v array<double>, version long, newest long"
 )
 
 
@@ -46,15 +49,9 @@ def rolling_state_fn(n: int, lateness_micros: int, key_name: str):
             version, newest = 0, None
         new = pd.concat(list(batches), ignore_index=True)
         new = pd.DataFrame({"t": new["t"].astype("int64"), "id": new["id"].astype("int64"), "v": new["v"].astype("float64")})
-        if not old.empty:
-            counts = old.groupby(["t", "id"]).size()
-        else:
-            counts = pd.Series(dtype="int64")
         new = new.sort_values(["t", "id"], kind="mergesort").reset_index(drop=True)
-        new["seq"] = new.groupby(["t", "id"]).cumcount()
-        if len(counts):
-            base = new.set_index(["t", "id"]).index.map(lambda k: int(counts.get(k, 0)))
-            new["seq"] = new["seq"].to_numpy() + np.asarray(base, dtype="int64")
+        # Numbered by batch, so that a repeat never takes the number of a row that the state has let go.
+        new["seq"] = (int(version) << 32) + new.groupby(["t", "id"]).cumcount()
         new["new"] = True
         rows = pd.concat([old, new], ignore_index=True).sort_values(["t", "id", "seq"], kind="mergesort").reset_index(drop=True)
         rows["t"] = rows["t"].astype("int64")
@@ -71,7 +68,7 @@ def rolling_state_fn(n: int, lateness_micros: int, key_name: str):
         kept = rows.iloc[keep_from:]
         state.update(
             (
-                kept["t"].astype("int64").tolist(), kept["id"].astype("int64").tolist(), kept["seq"].astype("int32").tolist(),
+                kept["t"].astype("int64").tolist(), kept["id"].astype("int64").tolist(), kept["seq"].astype("int64").tolist(),
                 [None if pd.isna(x) else float(x) for x in kept["v"]], version, newest_t,
             )
         )
@@ -80,7 +77,8 @@ def rolling_state_fn(n: int, lateness_micros: int, key_name: str):
                 key_name: [key[0]] * len(out),
                 "t": out["t"].astype("int64").to_numpy(),
                 "id": out["id"].astype("int64").to_numpy(),
-                "seq": out["seq"].astype("int32").to_numpy(),
+                "seq": out["seq"].astype("int64").to_numpy(),
+                "v": [None if pd.isna(x) else float(x) for x in out["v"]],
                 "mean": [None if pd.isna(x) else float(x) for x in out_means],
                 "version": np.full(len(out), version, dtype="int64"),
             }
@@ -90,14 +88,25 @@ def rolling_state_fn(n: int, lateness_micros: int, key_name: str):
 
 
 def rolling_mean_updates(stream: DataFrame, key: str, key_type: str, t: str, row_id: str, value: str, n: int, lateness_micros: int) -> DataFrame:
-    """Stream of (key, t, id, seq, mean, version) rows; the highest version of a row is its final mean."""
-    rows = stream.select(F.col(key), F.col(t).alias("t"), F.col(row_id).alias("id"), F.col(value).cast("double").alias("v"))
-    out_schema = f"{key} {key_type}, t long, id long, seq int, mean double, version long"
+    """Stream of (key, t, id, seq, v, mean, version) rows: live means, which `settled_means` puts right for late rows.
+
+    A row without a time comes before all others of its key.
+    """
+    rows = stream.select(F.col(key), F.coalesce(F.col(t), F.lit(NO_TIME)).alias("t"), F.col(row_id).alias("id"), F.col(value).cast("double").alias("v"))
+    out_schema = f"{key} {key_type}, t long, id long, seq long, v double, mean double, version long"
     return rows.groupBy(key).applyInPandasWithState(
         rolling_state_fn(n, lateness_micros, key), out_schema, ROLLING_STATE, "append", GroupStateTimeout.NoTimeout
     )
 
 
+def settled_means(updates: DataFrame, key: str, n: int) -> DataFrame:
+    """(key, t, id, mean): the mean of the last n values of every row, however late it or its neighbours came."""
+    rows = updates.groupBy(key, "t", "id", "seq").agg(F.first("v").alias("v"))
+    last = Window.partitionBy(key).orderBy("t", "id", "seq").rowsBetween(1 - n, 0)
+    time = F.when(F.col("t") > NO_TIME, F.col("t")).alias("t")
+    return rows.select(key, time, "id", F.avg("v").over(last).alias("mean"))
+
+
 def final_versions(updates: DataFrame, keys: list[str]) -> DataFrame:
     """The highest-version row of each key (the last correction wins)."""
     return updates.groupBy(*keys).agg(F.max_by(F.struct(*[c for c in updates.columns if c not in keys]), "version").alias("_r")).select(

@@ -20,7 +20,7 @@ def _split_table(spark, data_dir, name, parts, key):
 
 def _move_parts(spark, src, dst, parts):
     for p in parts:
-        spark.read.parquet(f"{src}/p{p}").coalesce(1).write.parquet(f"{dst}/p{p}")
+        spark.read.parquet(f"{src}/p{p}").coalesce(1).write.parquet(f"{dst}/p{p}.parquet")
 
 
 def test_event_rolling_stream_equals_batch(spark, sf001):
@@ -37,6 +37,29 @@ def test_event_rolling_stream_equals_batch(spark, sf001):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_rolling_means_are_exact_however_late_rows_come(spark, sf001):
+    """Every file spans the whole period, the query stops and restarts in between, and rows without a time take part."""
+    ev = spark.read.parquet(f"{sf001}/events.parquet")
+    untimed = ev.limit(3).withColumn("ts", F.lit(None).cast(ev.schema["ts"].dataType)).withColumn("event_id", -F.col("event_id") - 1)
+    ev = ev.unionByName(untimed).withColumn("_part", F.pmod(F.xxhash64("event_id"), F.lit(4))).cache()
+    live = tempfile.mkdtemp(prefix="kiln-stream-live-")
+    out = tempfile.mkdtemp(prefix="kiln-stream-out-")
+    for p in range(4):
+        ev.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(f"{live}/p{p}.parquet")
+        got = jobs.rolling_event_stream(spark, live, "*.parquet", out)
+    w = Window.partitionBy("user_id").orderBy("ts", "event_id").rowsBetween(-29, 0)
+    want = ev.select("event_id", "user_id", "ts", F.round(F.avg("value").over(w), 1).alias("rolling"))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+
+
+def test_tables_stored_as_folders_are_read(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="kiln-stream-table-")
+    spark.read.parquet(f"{sf001}/conversations.parquet").repartition(3, "conv_id").write.parquet(f"{folder}/conversations.parquet")
+    ends = lambda d: sorted((r.conv_id, r.n_turns, r.closed) for r in streams.chat_stream_state(spark, d).collect())
+    assert ends(folder) == ends(sf001) != []
+
+
 def test_chat_state_stream_with_restart(spark, sf001):
     src = _split_table(spark, sf001, "conversations", 3, ["turn", "conv_id"])
     live = tempfile.mkdtemp(prefix="kiln-stream-live-")
