@@ -55,7 +55,7 @@ class FactorizationMachine:
 
 def _chosen(rows: list[np.ndarray], toxic: np.ndarray, least_chi2: float, most: int) -> np.ndarray:
     """The buckets, up to `most`, whose share of rows differs most clearly between the labels."""
-    count = [np.bincount(np.concatenate([r for r, t in zip(rows, toxic, strict=True) if t == y] or [np.empty(0, int)]), minlength=BUCKETS) for y in (1, 0)]
+    count = [np.bincount(np.concatenate([r for r, t in zip(rows, toxic, strict=True) if t == y] or [np.empty(0, np.int32)]), minlength=BUCKETS) for y in (1, 0)]
     n, n1 = len(toxic), toxic.sum()
     both = count[0] + count[1]
     expected = both * n1 / n
@@ -95,7 +95,7 @@ def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, rate: float, rank: in
     return FactorizationMachine(column, float(w[0][0]) + shift, w[1], w[2])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 10_000) -> FactorizationMachine:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 5_000) -> FactorizationMachine:
     """Fit on documents (doc_id, text) with labels (doc_id, toxic)."""
     labels = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
     order = F.xxhash64("doc_id")
@@ -108,7 +108,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 10_000) ->
 
     rows = sample.select("doc_id", "toxic", buckets("text").alias("buckets")).toPandas().sort_values(["doc_id", "toxic"])
     toxic, total = labels.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
-    return fit_machine([np.asarray(b, dtype=np.int64) for b in rows["buckets"]], rows["toxic"].to_numpy(), (toxic + 0.5) / (total + 2))
+    return fit_machine([np.asarray(b, dtype=np.int32) for b in rows["buckets"]], rows["toxic"].to_numpy(), (toxic + 0.5) / (total + 2))
 
 
 def toxicity_score(model: FactorizationMachine, text: Column, spark: SparkSession) -> Column:
