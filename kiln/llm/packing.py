@@ -14,6 +14,8 @@ other columns of the input are ignored.
 from __future__ import annotations
 
 import re
+import sys
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,21 +36,38 @@ _encoders: dict[str, tuple[_Ids, _Ids]] = {}
 
 
 class _Ids(dict):
-    """Ids (little-endian 32-bit) of words, each tokenised when first met; bounded, since workers live on."""
+    """Ids (little-endian 32-bit) of words, each tokenised when first met; bounded, since workers live on.
 
-    def __init__(self, tokenizer: Tokenizer, before: str):
+    `starts` has the ids of words with nothing before them. No token spans the
+    end of a word's letters and a closing full stop or comma, nor a single line
+    feed, so such words are put together from parts that are mostly known.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, before: str, starts: _Ids | None = None):
         super().__init__()
-        self.tokenizer, self.before = tokenizer, before
+        self.tokenizer, self.before, self.starts = tokenizer, before, self if starts is None else starts
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.tokenizer.encode(self.before + word, add_special_tokens=False).ids
-        value = np.array(ids, dtype="<u4").tobytes()
-        if len(word) <= _LONGEST_KEPT:
-            if len(self) >= _MOST_KEPT:
-                self.clear()
-            self[word] = value
+        if len(word) > _LONGEST_KEPT:
+            return self._encode(word)
+        head, line, tail = word.partition("\n")
+        if head and tail and not head[-1].isspace() and not tail[0].isspace():
+            value = self[head] + self.starts[line] + self.starts[tail]
+        elif word[-1:] in (".", ",") and word[-2:-1].isalpha():
+            value = self[word[:-1]] + self.starts[word[-1]]
+        else:
+            value = self._encode(word)
+        if len(self) >= _MOST_KEPT:
+            self.clear()
+        self[word] = value
         return value
 
+    def _encode(self, word: str) -> bytes:
+        ids = array("I", self.tokenizer.encode(self.before + word, add_special_tokens=False).ids)
+        if sys.byteorder == "big":
+            ids.byteswap()
+        return ids.tobytes()
+
 
 def encode(text: str, first: _Ids, later: _Ids) -> bytes:
     """The ids of a text; equal to tokenising it whole, because no token spans a single space between two words."""
@@ -77,7 +96,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, max_length: int = 1024,
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if tokenizer_file not in _encoders:
             tokenizer = Tokenizer.from_str(definition.value)
-            _encoders[tokenizer_file] = _Ids(tokenizer, ""), _Ids(tokenizer, " ")
+            starts = _Ids(tokenizer, "")
+            _encoders[tokenizer_file] = starts, _Ids(tokenizer, " ", starts)
         first, later = _encoders[tokenizer_file]
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):

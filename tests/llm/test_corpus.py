@@ -94,10 +94,11 @@ def test_packing_restores_all_ids(docs):
         assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
 
 
-@pytest.mark.parametrize("text", ["a  b", " a b ", "a \n b", "x\u00a0 y z", "  ", "it's 12 o'clock,  ok", "\t a"])
+@pytest.mark.parametrize("text", ["a  b", " a b ", "a \n b", "x\u00a0 y z", "  ", "it's 12 o'clock,  ok", "\t a", "one. two, x.\nY a.\n\nb 3. ... é.\nz, .\n. a\n", "\na", "a.\n b"])
 def test_words_are_tokenised_as_in_the_whole_text(text):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    ids = packing.encode(text, packing._Ids(tokenizer, ""), packing._Ids(tokenizer, " "))
+    starts = packing._Ids(tokenizer, "")
+    ids = packing.encode(text, starts, packing._Ids(tokenizer, " ", starts))
     assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
