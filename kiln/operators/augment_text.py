@@ -89,7 +89,7 @@ def random_insert(
     maps = synonym_maps(df, [key], tokens, synonyms, stop_words=()).groupBy(key).agg(
         F.collect_list("token").alias("_w"), F.collect_list("synonym").alias("_s")
     )
-    out = spread(df.join(maps, key, "left"), key)
+    out = spread(df.join(maps, key, "left"), key, as_many_as=df)
 
     @F.pandas_udf("array<string>")
     def fold(keys: pd.Series, toks: pd.Series, words: pd.Series, syns: pd.Series) -> pd.Series:

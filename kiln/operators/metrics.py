@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.ranking import add_prefix_sum
+from kiln.sources.workspace import materialize
 
 
 def ratio(num: Column, den: Column) -> Column:
@@ -61,10 +62,10 @@ def confusion_matrix(df: DataFrame, truth: str, pred: str, classes: Sequence[int
     return full.select("truth", "predicted", F.col("count").cast("long").alias("count"), ratio(F.col("count"), row_total).alias("share"))
 
 
-def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), n_buckets: int = 64) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), n_buckets: int | None = None) -> DataFrame:
     """Exact ROC AUC: share of (positive, negative) pairs ranked correctly, ties one half.
 
-    Rows are first reduced to one row per distinct score (a partial aggregate);
+    Rows are first reduced to one stored row per distinct score (a partial aggregate);
     negatives below each score come from a bucketed prefix sum, so no pair is
     ever formed and no single task sees all scores.
     """
@@ -74,6 +75,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), n_buc
         .groupBy(*by, F.col(score).cast("double").alias("_s"))
         .agg(F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg"))
     )
+    per_score = materialize(per_score, "score-counts")
     ranked = add_prefix_sum(per_score, ["_s"], "_s", "_neg", by=by, n_buckets=n_buckets, name="_neg_below")
     wins = F.col("_pos") * (F.col("_neg_below") + F.lit(0.5) * F.col("_neg"))
     agg = [F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"), F.sum(wins).alias("_wins")]

@@ -15,14 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_kiln_bucket"
+FEWEST_BUCKETS, ROWS_PER_BUCKET = 64, 1_000_000
 
 
 def _as_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
 
 
-def quantile_bounds(df: DataFrame, key: str, n_buckets: int, rel_error: float = 0.001) -> list[float]:
+def bucket_count(df: DataFrame) -> int:
+    """As many ranges as keep each of them near ROWS_PER_BUCKET rows, however large the table."""
+    return max(FEWEST_BUCKETS, -(-df.count() // ROWS_PER_BUCKET))
+
+
+def quantile_bounds(df: DataFrame, key: str, n_buckets: int) -> list[float]:
     """Approximate quantiles of a numeric column: the cut points of n_buckets ranges."""
+    rel_error = min(0.001, 0.25 / n_buckets)
     probs = [i / n_buckets for i in range(1, n_buckets)]
     bounds = df.approxQuantile(key, probs, rel_error) if n_buckets > 1 else []
     return sorted(set(b for b in bounds if b is not None))
@@ -55,7 +62,7 @@ def add_position(
     order: Sequence,
     key: str,
     by: Sequence[str] = (),
-    n_buckets: int = 64,
+    n_buckets: int | None = None,
     uniform_key: bool = False,
     name: str = "position",
 ) -> DataFrame:
@@ -64,12 +71,13 @@ def add_position(
     `key` is a numeric column that never decreases along `order`; it only decides
     how rows are spread over tasks. `order` should end in a unique tie-break.
     With `uniform_key`, key lies in [0, 1) and the ranges are fixed cuts.
+    The number of buckets never changes the result; by default it follows the row count.
     """
     by = list(by)
-    b = with_bucket(df, key, n_buckets, uniform_key)
+    b = with_bucket(df, key, n_buckets or bucket_count(df), uniform_key)
     offsets = _bucket_offsets(b, by, None)
     if not by:
-        offsets = F.broadcast(offsets)  # at most n_buckets rows
+        offsets = F.broadcast(offsets)  # one row per bucket
     joined = b.join(offsets, on=by + [BUCKET], how="inner")
     w = Window.partitionBy(*by, BUCKET).orderBy(*_as_cols(order))
     pos = F.col("_kiln_offset") + F.row_number().over(w) - F.lit(1)
@@ -82,13 +90,13 @@ def add_prefix_sum(
     key: str,
     value: str,
     by: Sequence[str] = (),
-    n_buckets: int = 64,
+    n_buckets: int | None = None,
     name: str = "prefix",
     inclusive: bool = False,
 ) -> DataFrame:
     """Running total of `value` within each `by` group along `order` (exclusive by default)."""
     by = list(by)
-    b = with_bucket(df, key, n_buckets)
+    b = with_bucket(df, key, n_buckets or bucket_count(df))
     offsets = _bucket_offsets(b, by, F.col(value))
     if not by:
         offsets = F.broadcast(offsets)

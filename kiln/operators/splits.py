@@ -38,7 +38,7 @@ def stratified_quotas(df: DataFrame, label: str, test: float) -> DataFrame:
 
 
 def stratified_split(
-    df: DataFrame, key: str, label: str, test: float = 0.2, seed: int = 42, n_buckets: int = 64
+    df: DataFrame, key: str, label: str, test: float = 0.2, seed: int = 42, n_buckets: int | None = None
 ) -> DataFrame:
     """Add `split` ('train'/'test'); each class sends exactly its quota, drawn at random, to test.
 
@@ -54,7 +54,7 @@ def stratified_split(
 
 
 def random_split(
-    df: DataFrame, key: Sequence[str], cuts: Sequence[float], names: Sequence[str], seed: int = 42, n_buckets: int = 64
+    df: DataFrame, key: Sequence[str], cuts: Sequence[float], names: Sequence[str], seed: int = 42, n_buckets: int | None = None
 ) -> DataFrame:
     """Shuffle rows by a keyed draw and cut at int(c*n) for each c in cuts (double precision, as in Python).
 
@@ -73,7 +73,7 @@ def random_split(
 
 
 def weighted_split(
-    df: DataFrame, by: str, order: str, weights: Sequence[float], names: Sequence[str], n_buckets: int = 64
+    df: DataFrame, by: str, order: str, weights: Sequence[float], names: Sequence[str], n_buckets: int | None = None
 ) -> DataFrame:
     """Per class, in `order`, position i goes to the first part with i < bround(cumsum(w) * n)."""
     counts = df.groupBy(by).agg(F.count(F.lit(1)).alias("_n"))

@@ -82,24 +82,30 @@ def mlm_mask(
 ) -> DataFrame:
     """Masked-language-model rows: BOS + ids + EOS; max(int(p*n + U), 1) inner positions chosen at random.
 
+    Longer sequences are cut into blocks of max_len - 2 ids, one row each, numbered from 0.
+
     Of the chosen positions about 80% become `mask`, `random_share` a random
     word id and `keep_share` keep their token; labels hold the original id at
     chosen positions and `pad` elsewhere.
     """
-    inner = F.slice(F.col(ids), 1, max_len - 2)
+    size = max_len - 2
+    last = F.greatest(F.ceil(F.size(ids) / size).cast("int") - 1, F.lit(0))
+    blocks = F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(F.col(ids), b * size + 1, size))
+    df = df.select(key, F.posexplode(blocks).alias("block", ids))
+    inner = F.col(ids)
     seq = F.concat(F.array(F.lit(bos)), inner, F.array(F.lit(eos)))
     n = F.size(inner)
     k = F.when(n == 0, F.lit(0)).otherwise(
-        F.greatest(F.floor(F.lit(p) * n + uniform(seed, "mlm_count", F.col(key))).cast("int"), F.lit(1))
+        F.greatest(F.floor(F.lit(p) * n + uniform(seed, "mlm_count", F.col(key), F.col("block"))).cast("int"), F.lit(1))
     )
     positions = F.when(n > 0, F.sequence(F.lit(2), n + 1)).otherwise(F.array().cast("array<int>"))
-    keyed = F.transform(positions, lambda i: F.struct(uniform(seed, "mlm_pick", F.col(key), i).alias("u"), i.alias("i")))
+    keyed = F.transform(positions, lambda i: F.struct(uniform(seed, "mlm_pick", F.col(key), F.col("block"), i).alias("u"), i.alias("i")))
     chosen = F.transform(F.slice(F.array_sort(keyed), 1, F.greatest(k, F.lit(0))), lambda s: s["i"])
-    rows = df.select(key, seq.alias("_seq"), chosen.alias("_chosen"))
+    rows = df.select(key, "block", seq.alias("_seq"), chosen.alias("_chosen"))
 
     def new_id(x: Column, i: Column) -> Column:
-        v = uniform(seed, "mlm_kind", F.col(key), i)
-        rand_id = F.lit(first_word_id) + F.floor(uniform(seed, "mlm_random", F.col(key), i) * F.lit(vocab_size)).cast("int")
+        v = uniform(seed, "mlm_kind", F.col(key), F.col("block"), i)
+        rand_id = F.lit(first_word_id) + F.floor(uniform(seed, "mlm_random", F.col(key), F.col("block"), i) * F.lit(vocab_size)).cast("int")
         return (
             F.when(~F.array_contains("_chosen", i), x)
             .when(v < 1.0 - random_share - keep_share, F.lit(mask))
@@ -111,6 +117,7 @@ def mlm_mask(
     labels = F.transform("_seq", lambda x, j: F.when(F.array_contains("_chosen", j + 1), x).otherwise(F.lit(pad)))
     return rows.select(
         key,
+        "block",
         masked.cast("array<int>").alias("input_ids"),
         labels.cast("array<int>").alias("labels"),
         F.size("_chosen").alias("n_masked"),

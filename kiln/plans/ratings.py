@@ -18,7 +18,7 @@ from kiln.operators.ranking import add_position
 from kiln.operators.recommend import fit_rating_model, predict_ratings
 from kiln.sources.rating_files import parse_rating_files
 from kiln.sources.tables import read_table
-from kiln.sources.workspace import job_dir, run_dir
+from kiln.sources.workspace import job_dir, read_stored, run_dir
 
 SEED = 42
 
@@ -127,31 +127,28 @@ def _source_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+LINES = (
+    "movie_id long, user_id long, rating int, rated_on date, file_name string, line_no int, line string, reason string, kept boolean"
+)
+
+
 def netflix_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse new rating files into the ratings table; quarantine malformed lines; skip files seen before.
 
-    The ratings table, its quarantine and the log of ingested files live in a
-    stable folder per source, so a rerun appends nothing and returns the same table.
+    Ratings (kept=true) and quarantined lines (kept=false) are partitions of one
+    table in a stable folder per source. One write adds both, and the files seen
+    are those with lines in it, so neither a rerun nor one after a crash adds a
+    line twice.
     """
-    base = job_dir(spark, f"netflix_ingest/{_source_key(data_dir)}")
+    folder = f"{job_dir(spark, f'netflix_ingest/{_source_key(data_dir)}')}/lines"
     files = read_table(spark, data_dir, "rating_files")
-    try:
-        seen = spark.read.parquet(f"{base}/ingested_files")
-        new_files = files.join(seen, "file_name", "left_anti")
-    except Exception:  # first run: no log yet
-        new_files = files
-    new_files = new_files.cache()
-    if new_files.limit(1).count() > 0:
-        parsed = parse_rating_files(new_files)
-        parsed.where(F.col("reason").isNull()).select(
-            "movie_id", "user_id", "rating", "rated_on", "file_name", "line_no"
-        ).write.mode("append").parquet(f"{base}/ratings")
-        parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
-            "append"
-        ).parquet(f"{base}/quarantine")
-        new_files.select("file_name").write.mode("append").parquet(f"{base}/ingested_files")
-    new_files.unpersist()
-    return spark.read.parquet(f"{base}/ratings").select("movie_id", "user_id", "rating", "rated_on", "file_name")
+    stored = read_stored(spark, folder, LINES)
+    if stored is not None:
+        files = files.join(stored.select("file_name").distinct(), "file_name", "left_anti")
+    parsed = parse_rating_files(files).withColumn("kept", F.col("reason").isNull())
+    parsed.write.mode("append").partitionBy("kept").parquet(folder)
+    ratings = spark.read.schema(LINES).parquet(folder).where("kept")
+    return ratings.select("movie_id", "user_id", "rating", "rated_on", "file_name")
 
 
 def well_formed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

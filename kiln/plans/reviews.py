@@ -28,12 +28,12 @@ from kiln.functions.text import (
     tokens,
 )
 from kiln.functions.udfs import ascii_fold, chunk_text, unescape_html
-from kiln.operators import augment_text, text
+from kiln.operators import augment_text, text, vectors
 from kiln.operators.parallel import spread
 from kiln.operators.ranking import add_position
 from kiln.operators.splits import weighted_split
 from kiln.sources.tables import read_table
-from kiln.sources.workspace import run_dir
+from kiln.sources.workspace import materialize, run_dir
 
 SEED = 42
 
@@ -185,6 +185,8 @@ def reviews_pad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviews_mlm_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked-language-model rows: [BOS] ids [EOS], about 15% of inner positions masked, labels set.
 
+    A review of more than 510 tokens gives several rows, numbered by block.
+
     Ids: 0 padding, 1 unknown, 2 BOS, 3 EOS, 4 MASK, words from 5 (vocabulary id + 3).
     """
     vocab = build_vocabulary(spark, data_dir)
@@ -262,10 +264,15 @@ def reviews_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def reviews_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """50-dimensional skip-gram vectors (window 5) of every word seen at least 5 times."""
+def reviews_word_vectors(spark: SparkSession, data_dir: str, tasks: int = 8) -> DataFrame:
+    """50-dimensional skip-gram vectors (window 5) of every word seen at least 5 times.
+
+    Each task trains on its share of the reviews and the vectors are averaged.
+    Vectors differ from run to run, even with a seed: MLlib numbers words of
+    equal count as they arrive from the shuffle.
+    """
     t = review_tokens(spark, data_dir).where(F.size("tokens") > 0)
-    w2v = Word2Vec(vectorSize=50, windowSize=5, minCount=5, seed=SEED, inputCol="tokens", outputCol="v", maxIter=1)
+    w2v = Word2Vec(vectorSize=50, windowSize=5, minCount=5, seed=SEED, inputCol="tokens", outputCol="v", maxIter=1, numPartitions=tasks)
     model = w2v.fit(t)
     vecs = model.getVectors()
     return vecs.select("word", vector_to_array("vector", "float32").alias("vector"))
@@ -432,12 +439,9 @@ FROM k
 
 def word_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest other words of each learned word vector, by L1 and by L2 (ties by word)."""
-    from kiln.operators import vectors
-    from pyspark.sql import Window
-
     vecs = reviews_word_vectors(spark, data_dir)
-    # a word's id is its rank in word order, so ties on distance break by word
-    numbered = vecs.withColumn("id", F.row_number().over(Window.orderBy("word")).cast("long"))
+    # ids ascend in word order, so ties on distance break by word
+    numbered = materialize(vecs.orderBy("word").withColumn("id", F.monotonically_increasing_id()), "numbered-words")
     near = vectors.knn(numbered.select("id", F.col("vector").alias("vec")), numbered.select("id", F.col("vector").alias("vec")),
                        k=10, metrics=("l1", "l2"))
     words = numbered.select("id", "word")

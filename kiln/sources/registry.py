@@ -6,11 +6,13 @@ the saved models in the shared work folder; nothing is ever overwritten.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from kiln.sources.workspace import job_dir
+from kiln.sources.workspace import job_dir, read_stored
 
 
 def _log_path(spark: SparkSession, name: str) -> str:
@@ -18,17 +20,14 @@ def _log_path(spark: SparkSession, name: str) -> str:
 
 
 def latest_version(spark: SparkSession, name: str) -> int:
-    try:
-        v = spark.read.parquet(_log_path(spark, name)).agg(F.max("version")).first()[0]
-    except Exception:  # no model saved yet
-        return 0
-    return int(v or 0)
+    log = read_stored(spark, _log_path(spark, name), "version int, path string")
+    return int(log.agg(F.max("version")).first()[0] or 0) if log is not None else 0
 
 
 def save_version(spark: SparkSession, name: str, model: PipelineModel) -> int:
     """Save `model` as version latest + 1 and record it; returns the new version."""
     version = latest_version(spark, name) + 1
-    path = f"{job_dir(spark, 'models/' + name)}/v{version:06d}"
+    path = f"{job_dir(spark, 'models/' + name)}/v{version:06d}-{uuid.uuid4().hex}"  # free even after a save that broke off
     model.write().save(path)
     spark.createDataFrame([(version, path)], "version int, path string").write.mode("append").parquet(_log_path(spark, name))
     return version

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -38,6 +39,16 @@ def job_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/kiln/{label}"
 
 
+def read_stored(spark: SparkSession, folder: str, schema: str) -> DataFrame | None:
+    """The Parquet table of a folder, or None if nothing was stored there yet; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def materialize(df, label: str):
     """Write an intermediate result once to the shared folder and read it back.
 

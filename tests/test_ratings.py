@@ -1,3 +1,5 @@
+import tempfile
+
 from pyspark.sql import functions as F
 
 from kiln.plans import ratings
@@ -28,6 +30,16 @@ def test_ingest_is_idempotent(spark, sf001):
     assert first == again > 0
 
 
+def test_files_that_arrive_later_are_added_once(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="kiln-ratings-")
+    files = spark.read.parquet(f"{sf001}/rating_files.parquet")
+    early = F.crc32("file_name") % 2 == 0
+    for arrived in (files.where(early), files.where(~early)):
+        arrived.write.mode("append").parquet(f"{folder}/rating_files.parquet")
+        got = ratings.netflix_ingest(spark, folder).count()
+        assert got == ratings.well_formed_ratings(spark, folder).count() > 0
+
+
 def test_reach_within_tolerance(spark, sf001):
     approx = ratings.movie_reach_approx(spark, sf001)
     exact = ratings.read_table(spark, sf001, "movie_ratings").groupBy("movie_id").agg(

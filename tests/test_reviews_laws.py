@@ -3,6 +3,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from kiln.operators import text
 from kiln.plans import reviews
 
 
@@ -39,8 +40,9 @@ def test_chunks_are_slices_of_the_text(spark, sf001):
 def test_mlm_rows(spark, sf001):
     rows = reviews.reviews_mlm_mask(spark, sf001).collect()
     toks = {r.review_id: [w for w in (r.text or "").split(" ") if w] for r in reviews.reviews_letters_only(spark, sf001).collect()}
+    assert sum(len(r.input_ids) - 2 for r in rows) == sum(map(len, toks.values()))
     for r in rows:
-        n = min(len(toks[r.review_id]), 510)
+        n = min(len(toks[r.review_id]) - 510 * r.block, 510)
         assert len(r.input_ids) == n + 2 and r.input_ids[0] == 2 and r.input_ids[-1] == 3
         assert sum(1 for x in r.labels if x != 0) == r.n_masked
         if n:
@@ -48,6 +50,21 @@ def test_mlm_rows(spark, sf001):
         assert r.labels[0] == 0 and r.labels[-1] == 0
 
 
+def test_long_sequences_are_masked_in_blocks(spark):
+    df = spark.range(1).select("id", F.sequence(F.lit(5), F.lit(1204)).alias("ids"))
+    rows = sorted(text.mlm_mask(df, "id", "ids", seed=1, vocab_size=2000).collect(), key=lambda r: r.block)
+    assert [len(r.input_ids) for r in rows] == [512, 512, 182]
+    restored = [y or x for r in rows for x, y in list(zip(r.input_ids, r.labels))[1:-1]]
+    assert restored == list(range(5, 1205))
+
+
+def test_frequent_words_have_vectors(spark, sf001):
+    found = {r.word: r.vector for r in reviews.reviews_word_vectors(spark, sf001).collect()}
+    counts = text.token_counts(reviews.review_tokens(spark, sf001), "tokens").where("count >= 5")
+    assert set(found) == {r.token for r in counts.collect()}
+    assert all(len(v) == 50 and 0 < sum(x * x for x in v) < float("inf") for v in found.values())
+
+
 def test_balanced_corpus_laws(spark, sf001):
     out = reviews.reviews_balanced_corpus(spark, sf001)
     assert out.where(F.length("text") <= 100).count() == 0
