@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 @dataclass
 class RatingModel:
+    """strength: how much the user, item and factor terms count, from 0 to 1."""
+
     mean: float
     users: DataFrame
     items: DataFrame
     factors: ALSModel
     low: float
     high: float
+    strength: float = 1.0
 
 
 def fit_rating_model(
@@ -34,8 +37,20 @@ def fit_rating_model(
     reg: float = 1.0,
     seed: int = 42,
 ) -> RatingModel:
+    """Fit on all ratings; a first fit without a fifth of the user-item pairs tells how much the personal terms may count."""
     r = train.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(rating).cast("double").alias("_r"))
     r = r.where(F.col("_r").isNotNull()).cache()
+    held = F.pmod(F.xxhash64("_u", "_i"), F.lit(5)) == 0
+    model = _fit_terms(r, shrink, rank, reg, seed)
+    if not r.where(~held).isEmpty():
+        first = _fit_terms(r.where(~held), shrink, rank, reg, seed)
+        model.strength = _useful_strength(first, r.where(held))
+        first.users.unpersist()
+        first.items.unpersist()
+    return model
+
+
+def _fit_terms(r: DataFrame, shrink: float, rank: int, reg: float, seed: int) -> RatingModel:
     stats = r.agg(F.avg("_r"), F.min("_r"), F.max("_r")).first()
     mean, low, high = float(stats[0]), float(stats[1]), float(stats[2])
     items = r.groupBy("_i").agg((F.sum(F.col("_r") - mean) / (F.count(F.lit(1)) + shrink)).alias("_bi")).cache()
@@ -45,18 +60,29 @@ def fit_rating_model(
     ).cache()
     residual = with_item.join(users, "_u").select("_u", "_i", (F.col("_r") - mean - F.col("_bi") - F.col("_bu")).alias("_res"))
     als = ALS(userCol="_u", itemCol="_i", ratingCol="_res", rank=rank, maxIter=10, regParam=reg, seed=seed, coldStartStrategy="drop")
-    factors = als.fit(residual)
-    return RatingModel(mean, users, items, factors, low, high)
+    return RatingModel(mean, users, items, als.fit(residual), low, high)
 
 
-def predict_ratings(model: RatingModel, pairs: DataFrame, user: str = "user_id", item: str = "movie_id") -> DataFrame:
-    """Add `prediction` to (user, item) pairs; pairs the model cannot score are dropped."""
-    keyed = pairs.withColumn("_u", F.col(user)).withColumn("_i", F.col(item))
+def _useful_strength(model: RatingModel, unseen: DataFrame) -> float:
+    """Least-squares factor for the personal terms on ratings that the model has not seen, kept within 0 and 1."""
+    own, above = F.col("_own"), F.col("_r") - model.mean
+    told, total = _with_personal_terms(model, unseen).agg(F.sum(own * above), F.sum(own * own)).first()
+    return min(1.0, max(0.0, told / total)) if total else 1.0
+
+
+def _with_personal_terms(model: RatingModel, keyed: DataFrame) -> DataFrame:
+    """Add `_own`, what user, item and factors add to the mean; pairs the model cannot score are dropped."""
     known = keyed.join(model.users, "_u", "inner").join(model.items, "_i", "inner")
     scored = model.factors.transform(known)
-    raw = F.lit(model.mean) + F.col("_bu") + F.col("_bi") + F.col("prediction")
+    return scored.withColumn("_own", F.col("_bu") + F.col("_bi") + F.col("prediction")).drop("prediction", "_bu", "_bi")
+
+
+def predict_ratings(model: RatingModel, pairs: DataFrame, user: str = "user_id", item: str = "movie_id") -> DataFrame:
+    """Add `prediction` to (user, item) pairs; pairs the model cannot score are dropped."""
+    scored = _with_personal_terms(model, pairs.withColumn("_u", F.col(user)).withColumn("_i", F.col(item)))
+    raw = F.lit(model.mean) + F.lit(model.strength) * F.col("_own")
     clipped = F.least(F.greatest(raw, F.lit(model.low)), F.lit(model.high))
-    return scored.withColumn("_p", clipped.cast("double")).drop("prediction", "_u", "_i", "_bu", "_bi").withColumnRenamed("_p", "prediction")
+    return scored.withColumn("prediction", clipped.cast("double")).drop("_u", "_i", "_own")
 
 
 def answer_requests(model: RatingModel, requests: DataFrame, titles: DataFrame | None = None) -> DataFrame:

@@ -2,6 +2,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from kiln.operators.recommend import fit_rating_model, predict_ratings
 from kiln.plans import ratings
 from tests.oracle import assert_matches
 
@@ -55,5 +56,22 @@ def test_rating_model_predictions(spark, sf001):
     assert out.count() > 0
 
 
+def test_rating_model_uses_tastes_and_ignores_noise(spark):
+    """Made-up ratings: once users and movies decide them, once chance alone does."""
+    pairs = spark.range(6000).select((F.col("id") % 100).alias("user_id"), F.floor(F.col("id") / 100).alias("movie_id"))
+    chance = F.pmod(F.xxhash64("user_id", "movie_id", F.lit("noise")), F.lit(5)) + 1.0
+    tastes = F.col("user_id") % 3 + F.col("movie_id") % 3 + 1.0
+    unseen = F.pmod(F.xxhash64("movie_id", "user_id"), F.lit(4)) == 0
+    ratio = {}
+    for name, rating in (("tastes", tastes), ("chance", chance)):
+        rated = pairs.withColumn("rating", rating)
+        model = fit_rating_model(rated.where(~unseen))
+        error = lambda guess: F.sqrt(F.avg((guess - F.col("rating")) ** 2))
+        ours, mean = predict_ratings(model, rated.where(unseen)).agg(error(F.col("prediction")), error(F.lit(model.mean))).first()
+        ratio[name] = ours / mean
+    assert ratio["tastes"] < 0.6
+    assert ratio["chance"] <= 1.01
+
+
 def test_per_user_split_double_precision_floor():
     assert int(0.7 * 90) == 62
