@@ -13,6 +13,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.operators.encoders import dense_ids
+
 
 @dataclass
 class RatingModel:
@@ -53,13 +55,17 @@ def fit_rating_model(
 def _fit_terms(r: DataFrame, shrink: float, rank: int, reg: float, seed: int) -> RatingModel:
     stats = r.agg(F.avg("_r"), F.min("_r"), F.max("_r")).first()
     mean, low, high = float(stats[0]), float(stats[1]), float(stats[2])
-    items = r.groupBy("_i").agg((F.sum(F.col("_r") - mean) / (F.count(F.lit(1)) + shrink)).alias("_bi")).cache()
+    # ALS takes 32-bit ids only.
+    numbered = lambda biases, key, name: biases.join(dense_ids(r, key, name).withColumnRenamed("raw_id", key), key)
+    items = r.groupBy("_i").agg((F.sum(F.col("_r") - mean) / (F.count(F.lit(1)) + shrink)).alias("_bi"))
+    items = numbered(items, "_i", "_item").cache()
     with_item = r.join(items, "_i")
     users = with_item.groupBy("_u").agg(
         (F.sum(F.col("_r") - mean - F.col("_bi")) / (F.count(F.lit(1)) + shrink)).alias("_bu")
-    ).cache()
-    residual = with_item.join(users, "_u").select("_u", "_i", (F.col("_r") - mean - F.col("_bi") - F.col("_bu")).alias("_res"))
-    als = ALS(userCol="_u", itemCol="_i", ratingCol="_res", rank=rank, maxIter=10, regParam=reg, seed=seed, coldStartStrategy="drop")
+    )
+    users = numbered(users, "_u", "_user").cache()
+    residual = with_item.join(users, "_u").select("_user", "_item", (F.col("_r") - mean - F.col("_bi") - F.col("_bu")).alias("_res"))
+    als = ALS(userCol="_user", itemCol="_item", ratingCol="_res", rank=rank, maxIter=10, regParam=reg, seed=seed, coldStartStrategy="drop")
     return RatingModel(mean, users, items, als.fit(residual), low, high)
 
 
@@ -74,7 +80,7 @@ def _with_personal_terms(model: RatingModel, keyed: DataFrame) -> DataFrame:
     """Add `_own`, what user, item and factors add to the mean; pairs the model cannot score are dropped."""
     known = keyed.join(model.users, "_u", "inner").join(model.items, "_i", "inner")
     scored = model.factors.transform(known)
-    return scored.withColumn("_own", F.col("_bu") + F.col("_bi") + F.col("prediction")).drop("prediction", "_bu", "_bi")
+    return scored.withColumn("_own", F.col("_bu") + F.col("_bi") + F.col("prediction")).drop("prediction", "_bu", "_bi", "_user", "_item")
 
 
 def predict_ratings(model: RatingModel, pairs: DataFrame, user: str = "user_id", item: str = "movie_id") -> DataFrame:

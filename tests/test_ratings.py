@@ -58,7 +58,7 @@ def test_rating_model_predictions(spark, sf001):
 
 def test_rating_model_uses_tastes_and_ignores_noise(spark):
     """Made-up ratings: once users and movies decide them, once chance alone does."""
-    pairs = spark.range(6000).select((F.col("id") % 100).alias("user_id"), F.floor(F.col("id") / 100).alias("movie_id"))
+    pairs = spark.range(6000).select((F.col("id") % 100).alias("user_id"), (F.floor(F.col("id") / 100) + 3 * (1 << 40)).alias("movie_id"))
     chance = F.pmod(F.xxhash64("user_id", "movie_id", F.lit("noise")), F.lit(5)) + 1.0
     tastes = F.col("user_id") % 3 + F.col("movie_id") % 3 + 1.0
     unseen = F.pmod(F.xxhash64("movie_id", "user_id"), F.lit(4)) == 0
@@ -69,6 +69,7 @@ def test_rating_model_uses_tastes_and_ignores_noise(spark):
         error = lambda guess: F.sqrt(F.avg((guess - F.col("rating")) ** 2))
         ours, mean = predict_ratings(model, rated.where(unseen)).agg(error(F.col("prediction")), error(F.lit(model.mean))).first()
         ratio[name] = ours / mean
+        assert predict_ratings(model, rated.where(unseen)).where(F.col("movie_id") > 1 << 40).count() > 1000
     assert ratio["tastes"] < 0.6
     assert ratio["chance"] <= 1.01
 
