@@ -3,9 +3,11 @@
 Each stage takes all documents that the one before it kept. Its result is
 written as Parquet and read again, so a lost executor costs at most one stage.
 
-Rows that share a doc_id count as one document. Null texts count as empty, an
-empty table passes through all stages, and columns other than those of
-`documents` are dropped by the first stage.
+Each row is a document of its own, also without a doc_id or with one that other
+rows have; of equal rows, one is kept. The first stage numbers the rows, and the
+next two tell them apart by that number. Null texts count as empty, an empty
+table passes through all stages, and columns other than those of `documents` are
+dropped by the first stage.
 """
 
 from __future__ import annotations
@@ -23,20 +25,25 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learnt from all labels, scores below one half."""
+    """Documents that the toxicity model, learnt from all labels, scores below one half, numbered by `row`."""
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return docs.select(COLUMNS).where(toxicity.toxicity_score(model, F.col("text"), spark) < 0.5)
+    clean = docs.select(COLUMNS).where(toxicity.toxicity_score(model, F.col("text"), spark) < 0.5)
+    return clean.withColumn("row", F.monotonically_increasing_id())
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the least doc_id."""
-    others = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.select(COLUMNS).join(materialize(others, "near-duplicates"), "doc_id", "left_anti")
+    """One document of each group of near-duplicates: the one with the least doc_id, null last."""
+    groups = simhash.near_duplicates(docs.select(F.col("row").alias("doc_id"), "text"))
+    named = groups.select(F.col("doc_id").alias("row"), "component_id").join(docs.select("row", "doc_id"), "row")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
+    others = docs.select("row").join(first.select("first.row"), "row", "left_anti")
+    return docs.join(materialize(others, "near-duplicates"), "row", "left_anti").select(*COLUMNS, "row")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, their texts without passages of 200 bytes and more that occur elsewhere too."""
-    cut = suffix_dedup.remove_repeats(docs.select(COLUMNS), as_text=True)
+    by_row = docs.withColumnsRenamed({"doc_id": "id", "row": "doc_id"})
+    cut = suffix_dedup.remove_repeats(by_row, as_text=True).drop("doc_id").withColumnRenamed("id", "doc_id")
     return cut.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).select(COLUMNS)
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from kiln.llm import chat_format, collision_search, metric_tree, packing, ppm, queries, simhash, source_mixing, suffix_dedup, toxicity, url_filter
 
 DOCS = "doc_id long, text string, source string, extra string"
@@ -260,3 +261,21 @@ def test_empty_tables(spark, docs):
 def test_held_out_part_is_a_hash_of_the_id(spark):
     rows = spark.range(50).toDF("doc_id").withColumn("out", queries.held_out(5)).collect()
     assert all(r.out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in rows)
+
+
+def test_pipeline_keeps_one_of_equal_documents(spark, tmp_path):
+    """Made-up texts: repeated rows, copies without an id, and two documents that share an id."""
+    a, b, c, d = (prose(i, 80) for i in range(20, 24))
+    rows = [(1, a), (1, a), (None, a), (2, b), (None, c), (None, c), (2, d), (None, b + " " + prose(24, 300))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    left = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:3]:
+        left = stage(spark, left, str(tmp_path))
+        left.write.parquet(f"{tmp_path}/{name}")
+        left = spark.read.parquet(f"{tmp_path}/{name}")
+    found = {(r.doc_id, r.text) for r in left.collect()}
+    assert left.count() == 5
+    assert {(1, a), (None, c), (2, d)} < found
+    assert not any(b in text for _, text in found)
