@@ -9,10 +9,15 @@ as often as they are many. What no context knows is uniform over the rest of
 the 256 bytes. So the probabilities of all texts add up to one.
 
 Texts are read as their words with A-Z in lower case, one space between words
-and a line feed as end. Counts come from all training texts. The trie that is
-sent to the tasks keeps the strings that make up at least one in `capacity` of
-all bytes, at any size of the corpus, so it never has more than `capacity`
-strings of each length.
+and a line feed as end. Counts come from all training texts, and every string
+counts, however rare. The probability of a byte depends on the bytes before it
+only, so it is worked out once for each distinct string of `ORDER` + 1 bytes.
+Contexts that end in the same `SHARED` bytes are known to one task; the trie of
+shorter strings is known to all.
+
+Strings that make up at least one in `capacity` of all bytes are looked up in a
+table that is sent to the tasks, so it never has more than `capacity` rows; all
+others are joined with their probabilities.
 
 The word model beside it gives each word its smoothed share of the training
 words. Frequent words are looked up in a table bounded in the same way; all
@@ -28,6 +33,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from copy import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,9 +44,11 @@ from pyspark.sql import functions as F
 from kiln.sources.workspace import materialize
 
 ORDER = 5
+SHARED = 3
 CAPACITY = 1 << 22
 END = b"\n"
 _CHUNK = 1 << 20
+_ROWS = 1 << 18
 _EMPTY = np.int64(-1)
 
 
@@ -132,12 +140,25 @@ class PartialMatching:
 
     def __init__(self, counts: list[tuple[np.ndarray, np.ndarray]], total: float):
         self.levels: list[Level] = []
-        below = None
+        self.total = total
+        self.below = None
+        self._add(counts)
+        self.unknown = -math.log10(max(1, 256 - (len(counts[0][0]) if counts else 0)))
+
+    def extended(self, counts: list[tuple[np.ndarray, np.ndarray]]) -> PartialMatching:
+        """This trie with the next longer strings added."""
+        more = copy(self)
+        more.levels = list(self.levels)
+        more._add(counts)
+        return more
+
+    def _add(self, counts: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        below = self.below
         for keys, n in counts:
             contexts, at = np.unique(_before(keys), return_inverse=True)
             kept, distinct = np.bincount(at, n, len(contexts)), np.bincount(at, minlength=len(contexts))
             if below is None:
-                seen = np.full(len(contexts), float(total))
+                seen = np.full(len(contexts), float(self.total))
                 outer_escape = outer_total = np.zeros(len(contexts))
             else:
                 low_keys, low_n, low_contexts, low_kept, low_leaving = below
@@ -155,7 +176,7 @@ class PartialMatching:
             escape = np.log10(leaving / (kept + leaving))
             self.levels.append(Level(Table(keys), plain, np.log10(n), Table(contexts), escape, outer_escape, outer_total))
             below = keys, n, contexts, kept, leaving
-        self.unknown = -math.log10(max(1, 256 - (len(counts[0][0]) if counts else 0)))
+        self.below = below
 
     def log_probabilities(self, codes: np.ndarray) -> np.ndarray:
         """log10 of the probability of each byte after the bytes before it (see strings_at)."""
@@ -177,14 +198,21 @@ class PartialMatching:
         return out
 
 
-def _string_counts(texts: DataFrame, order: int) -> DataFrame:
+def _string_counts(docs: DataFrame) -> DataFrame:
+    """(string, n, times) of all texts in docs (_training, text): how often in training texts, and in all."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches):
-            codes = np.sort(strings_at([b" ".join(words) + END for _, words in chunk], order))
-            first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-            yield pa.RecordBatch.from_arrays([pa.array(codes[first]), pa.array(np.diff(np.append(first, len(codes))))], ["string", "n"])
+            for learnt in (True, False):
+                texts = [b" ".join(words) + END for training, words in chunk if bool(training) == learnt]
+                if texts:
+                    codes = np.sort(strings_at(texts, ORDER))
+                    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+                    times = np.diff(np.append(first, len(codes)))
+                    yield pa.RecordBatch.from_arrays([pa.array(codes[first]), pa.array(times * learnt), pa.array(times)], ["string", "n", "times"])
 
-    return texts.mapInArrow(count, "string long, n long").groupBy("string").agg(F.sum("n").alias("n"))
+    counted = docs.select("_training", "text").mapInArrow(count, "string long, n long, times long")
+    return counted.groupBy("string").agg(F.sum("n").alias("n"), F.sum("times").alias("times"))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[object, list[bytes]]]]:
@@ -202,20 +230,49 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[object, li
         yield held
 
 
-def fit_partial_matching(texts: DataFrame, order: int = ORDER, capacity: int = CAPACITY) -> PartialMatching:
-    """Count all strings of up to order + 1 bytes in the column `text`, and build the trie of those frequent enough."""
-    counts = materialize(_string_counts(texts.select("text"), order), "byte-strings")
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+def level_counts(strings: np.ndarray, n: np.ndarray, lengths: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Counts of the last bytes of strings, for each number of bytes."""
     levels = []
-    for k in range(order + 1):
-        short = counts.groupBy(F.col("string").bitwiseAND(F.lit(int(_low_bytes(k + 1)))).alias("string")).agg(F.sum("n").alias("n"))
-        kept = short.where(F.col("n") * capacity >= total).toArrow()
-        keys, n = (kept.column(c).to_numpy() for c in ("string", "n"))
-        if not len(keys):
-            break  # longer strings are no more frequent
-        by_key = np.argsort(keys)
-        levels.append((keys[by_key], n[by_key].astype(np.float64)))
-    return PartialMatching(levels if total else [], total)
+    for length in lengths if len(strings) else ():
+        keys, at = np.unique(strings & _low_bytes(length), return_inverse=True)
+        levels.append((keys, np.bincount(at, n, len(keys))))
+    return levels
+
+
+def string_logs(counts: DataFrame) -> DataFrame:
+    """(string, times, log) from (string, n, times): log10 of the probability of its last byte after the others."""
+    end = F.col("string").bitwiseAND(F.lit(int(_low_bytes(SHARED))))
+    ends = counts.where("n > 0").groupBy(end.alias("string")).agg(F.sum("n").alias("n")).toArrow()
+    keys, n = (ends.column(c).to_numpy() for c in ("string", "n"))
+    short = PartialMatching(level_counts(keys, n, range(1, SHARED + 1)), n.sum())
+    shared = counts.sparkSession.sparkContext.broadcast(short)
+
+    def mark(parts: list[np.ndarray]) -> pa.RecordBatch:
+        strings, n, times = np.concatenate(parts, axis=1)
+        known = n > 0
+        model = shared.value.extended(level_counts(strings[known], n[known], range(SHARED + 1, ORDER + 2)))
+        return pa.RecordBatch.from_arrays([pa.array(strings), pa.array(times), pa.array(model.log_probabilities(strings))], ["string", "times", "log"])
+
+    def mark_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        size, last = 0, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.stack([batch.column(c).to_numpy() for c in range(3)])
+            contexts = _before(rows[0]) & _low_bytes(SHARED)
+            other = np.flatnonzero(contexts != last) if size >= _ROWS else ()
+            if len(other):
+                yield mark([*held, rows[:, : other[0]]])
+                held, size, rows = [], 0, rows[:, other[0] :]
+            held.append(rows)
+            size, last = size + rows.shape[1], contexts[-1]
+        if held:
+            yield mark(held)
+
+    context = F.shiftrightunsigned("string", 8).bitwiseAND(F.lit(int(_low_bytes(SHARED))))
+    together = counts.select("string", "n", "times").repartition(context).sortWithinPartitions(context)
+    return together.mapInArrow(mark_all, "string long, times long, log double")
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -231,6 +288,16 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _listed(texts: np.ndarray, codes: np.ndarray, n_texts: int) -> pa.ListArray:
+    """For each text, its distinct strings and how often it has them."""
+    order = np.lexsort((codes, texts))
+    texts, codes = texts[order], codes[order]
+    first = np.flatnonzero(np.append(True, (codes[1:] != codes[:-1]) | (texts[1:] != texts[:-1]))[: len(codes)])
+    times = np.diff(np.append(first, len(codes)))
+    offsets = np.searchsorted(texts[first], np.arange(n_texts + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([pa.array(codes[first]), pa.array(times)], ["string", "times"]))
+
+
 def score_texts(docs: DataFrame, training: Column, capacity: int = CAPACITY) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score (word model) and score (PPM), both log10 probabilities.
 
@@ -238,7 +305,10 @@ def score_texts(docs: DataFrame, training: Column, capacity: int = CAPACITY) ->
     """
     docs = docs.select("doc_id", "text", training.alias("_training"))
     train = docs.where("_training").select("text")
-    model = fit_partial_matching(train, capacity=capacity)
+    strings = materialize(string_logs(materialize(_string_counts(docs), "byte-strings")), "byte-string-logs")
+    n_bytes = strings.agg(F.coalesce(F.sum("times"), F.lit(0))).first()[0]
+    common = strings.where(F.col("times") * capacity >= n_bytes).toArrow()
+    table, logs = Table(common.column("string").to_numpy()), common.column("log").to_numpy()
     words = materialize(word_counts(train), "word-counts")
     ends = train.count()
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
@@ -246,17 +316,20 @@ def score_texts(docs: DataFrame, training: Column, capacity: int = CAPACITY) ->
     base = lambda c: math.log10((c + 0.1) / (tokens + 0.1 * (types + 1)))
     often = words.where(F.col("n") * capacity >= tokens).toArrow()
     frequent = dict(zip(often.column("word").to_pylist(), map(base, often.column("n").to_pylist()), strict=True))
-    sent = docs.sparkSession.sparkContext.broadcast((model, frequent))
+    sent = docs.sparkSession.sparkContext.broadcast((table, logs, frequent))
     end_score = base(ends)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ppm, known = sent.value
+        table, logs, known = sent.value
         for chunk in _chunks(batches):
             texts = [b" ".join(words) + END for _, words in chunk]
             sizes = np.array([len(t) for t in texts])
             codes = strings_at(texts, ORDER)
-            logs = np.concatenate([ppm.log_probabilities(codes[a : a + (1 << 18)]) for a in range(0, len(codes), 1 << 18)])
-            scores = np.add.reduceat(logs, np.cumsum(sizes) - sizes)
+            at = table.find(codes)
+            found_logs = np.zeros(len(codes))
+            found_logs[at >= 0] = logs[at[at >= 0]]
+            scores = np.add.reduceat(found_logs, np.cumsum(sizes) - sizes)
+            rare_strings = _listed(np.repeat(np.arange(len(texts)), sizes)[at < 0], codes[at < 0], len(texts))
             columns: list[list] = [[], [], [], [], []]
             for doc_id, words in chunk:
                 found = [known.get(w) for w in words]
@@ -267,25 +340,32 @@ def score_texts(docs: DataFrame, training: Column, capacity: int = CAPACITY) ->
                     column.append(value)
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))]
             arrays = [pa.array(c, t) for c, t in zip(columns, kinds, strict=True)]
-            yield pa.RecordBatch.from_arrays([*arrays, pa.array(scores)], ["doc_id", "n_tokens", "n_known", "base", "rare", "score"])
+            yield pa.RecordBatch.from_arrays([*arrays, rare_strings, pa.array(scores)], ["doc_id", "n_tokens", "n_known", "base", "rare", "rare_strings", "score"])
 
-    schema = "doc_id long, n_tokens long, n_known long, base double, rare array<struct<word: binary, times: long>>, score double"
+    schema = "doc_id long, n_tokens long, n_known long, base double, rare array<struct<word: binary, times: long>>, rare_strings array<struct<string: long, times: long>>, score double"
     scored = materialize(docs.select("doc_id", "text").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "text-scores")
     seldom = words.where(F.col("n") * capacity < tokens)
     count = F.coalesce("n", F.lit(0))
     rare_score = F.log10((count + F.lit(0.1).cast("double")) / F.lit(float(tokens + 0.1 * (types + 1)))) * F.col("times")
-    rest = (
+    rare_words = (
         scored.select("row", F.explode("rare").alias("rare"))
         .select("row", "rare.*")
         .join(seldom, "word", "left")
-        .groupBy("row")
-        .agg(F.sum(rare_score).alias("rare_score"), F.sum(F.when(count > 0, F.col("times")).otherwise(0)).alias("rare_known"))
+        .select("row", rare_score.alias("base"), F.when(count > 0, F.col("times")).otherwise(0).alias("known"), F.lit(0.0).cast("double").alias("score"))
+    )
+    rare_strings = (
+        scored.select("row", F.explode("rare_strings").alias("rare"))
+        .select("row", "rare.*")
+        .join(strings.where(F.col("times") * capacity < n_bytes).select("string", "log"), "string")
+        .select("row", F.lit(0.0).cast("double").alias("base"), F.lit(0).cast("long").alias("known"), (F.col("log") * F.col("times")).alias("score"))
     )
-    return scored.drop("rare").join(rest, "row", "left").select(
+    sums = [F.sum(c).alias(f"rare_{c}") for c in ("base", "known", "score")]
+    rest = rare_words.unionAll(rare_strings).groupBy("row").agg(*sums)
+    return scored.drop("rare", "rare_strings").join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"),
-        "score",
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("rare_score", F.lit(0.0))).alias("score"),
     )

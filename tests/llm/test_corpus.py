@@ -187,6 +187,17 @@ def test_language_model_scores(docs):
             assert -math.inf < r.score < 0
 
 
+def test_rare_strings_count_in_full(docs):
+    """Scores don't depend on which strings the tasks hold, and equal those of one trie of all strings."""
+    texts = {r.doc_id: b" ".join(ppm.words_of(r.text)) + b"\n" for r in docs.collect()}
+    learnt = ppm.strings_at([texts[r.doc_id] for r in docs.where("doc_id % 4 <> 0").collect()], ppm.ORDER)
+    levels = [np.unique(learnt & ppm._low_bytes(k + 1), return_counts=True) for k in range(ppm.ORDER + 1)]
+    whole = ppm.PartialMatching([(keys, n.astype(float)) for keys, n in levels], len(learnt))
+    for capacity in (ppm.CAPACITY, 100):
+        for r in ppm.score_texts(docs, F.col("doc_id") % 4 != 0, capacity).collect():
+            assert r.score == pytest.approx(whole.log_probabilities(ppm.strings_at([texts[r.doc_id]], ppm.ORDER)).sum()), r.doc_id
+
+
 def test_toxic_pairs_are_learnt(spark):
     """Made-up labels: only `grok` together with `zorp` is toxic, which no sum of single weights can say."""
     rng = np.random.default_rng(3)
