@@ -12,8 +12,13 @@ known prefixes are never compared again. In the merged order, suffixes that
 share enough bytes lie together; comparing the bytes before their anchors shows
 which starts have an equal string elsewhere.
 
-Texts are UTF-8 bytes; strings don't cross documents. All decisions rest on the
-bytes themselves; hashes only leave out what can't repeat.
+An anchor that alone would fill a task, such as one in a passage that many
+documents hold, isn't sorted. The strings around it are counted by their 128-bit
+digests instead, and the repeated ones joined back, so that many tasks share it.
+
+Texts are UTF-8 bytes; strings don't cross documents. Sorted strings are told
+apart by their bytes, counted ones by their digests; other hashes only leave out
+what can't repeat.
 
 Defined cases: a null text counts as empty; rows that share a doc_id are taken
 to share their text, and each row counts as an occurrence; texts shorter than
@@ -26,12 +31,13 @@ from __future__ import annotations
 import pickle
 from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.sources.workspace import materialize
@@ -187,8 +193,8 @@ def _text_bytes(batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
         yield doc_id, texts[i].as_py() or b""
 
 
-def _repeated_filter(docs: DataFrame, length: int) -> tuple[np.ndarray, int]:
-    """A bitmap of the anchor hashes that occur more than once, of fixed size, and how many anchors have them."""
+def _repeated_filter(docs: DataFrame, length: int, many: int) -> tuple[np.ndarray, int, np.ndarray]:
+    """A bitmap of the anchor hashes that occur more than once, of fixed size, how many anchors have them, and the hashes of more than `many` anchors."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,22 +206,60 @@ def _repeated_filter(docs: DataFrame, length: int) -> tuple[np.ndarray, int]:
     # Bitmap positions start at 1.
     bit = F.col("key").bitwiseAND(F.lit((1 << FILTER_BITS) - 1)) + 1
     parts = counts.groupBy(F.bitmap_bucket_number(bit).alias("part"))
-    rows = parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"), F.sum("n").alias("n")).collect()
+    rows = parts.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"), F.sum("n").alias("n"), F.collect_list(F.when(F.col("n") > many, F.col("key")))).collect()
     bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    for part, some, _ in rows:
+    for part, some, *_ in rows:
         bits[(part - 1) * len(some) : part * len(some)] = np.frombuffer(some, np.uint8)
-    return bits, sum(r[2] for r in rows)
+    return bits, sum(r[2] for r in rows), np.array([key for r in rows for key in r[3]], np.int64).view(np.uint64)
+
+
+def _counted_spans(docs: DataFrame, keys: np.ndarray, length: int) -> DataFrame:
+    """(doc_id, start, end): repeated strings whose anchors have one of the hashes, found by counting digests."""
+    shared_keys = docs.sparkSession.sparkContext.broadcast(keys)
+    digest = lambda b: blake2b(b, digest_size=16).digest()
+
+    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, data in _text_bytes(batch):
+                first, last, _, key = anchors(np.frombuffer(data, np.uint8), length)
+                kept = np.isin(key, shared_keys.value)
+                for lo, hi in zip(first[kept].tolist(), last[kept].tolist(), strict=True):
+                    rows.append((digest(data[lo : hi + length]), doc_id, lo, data[lo : hi + length]))
+            columns = zip(*rows, strict=True) if rows else [[]] * 4
+            types = [pa.binary(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["stretch", "doc_id", "at", "bytes"])
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                texts = part.column(2).to_pylist()
+                sizes = [len(t) - length + 1 for t in texts]
+                row = pa.array(np.repeat(np.arange(len(texts)), sizes))
+                places = pa.array(np.concatenate([np.arange(n) for n in sizes]))
+                found = pa.array([digest(t[i : i + length]) for t, n in zip(texts, sizes, strict=True) for i in range(n)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(0).take(row), part.column(1).take(row), places, found], ["stretch", "n", "place", "string"])
+
+    held = materialize(docs.mapInArrow(stretches, "stretch binary, doc_id long, at long, bytes binary"), "common-stretches")
+    distinct = held.groupBy("stretch").agg(F.count("*").alias("n"), F.first("bytes").alias("bytes"))
+    each = materialize(distinct.mapInArrow(strings, "stretch binary, n long, place long, string binary"), "common-strings")
+    repeated = each.groupBy("string").agg(F.sum("n").alias("n")).where("n > 1").select("string")
+    place_in_run = F.row_number().over(Window.partitionBy("stretch").orderBy("place"))
+    runs = each.join(repeated, "string").select("stretch", "place", (F.col("place") - place_in_run).alias("run"))
+    ranges = runs.groupBy("stretch", "run").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    return held.select("stretch", "doc_id", "at").join(ranges, "stretch").select("doc_id", (F.col("at") + F.col("low")).alias("start"), (F.col("at") + F.col("high") + length).alias("end"))
 
 
 def repeated_spans(docs: DataFrame, length: int = 200, bucket_size: int = 20_000) -> DataFrame:
     """(doc_id, start, end): bytes in strings of `length` that occur more than once; spans may overlap."""
     docs = docs.select("doc_id", "text")
-    bits, n = _repeated_filter(docs, length)
-    shared_bits = docs.sparkSession.sparkContext.broadcast(bits)
+    bits, n, common = _repeated_filter(docs, length, bucket_size)
+    shared_bits = docs.sparkSession.sparkContext.broadcast((bits, common))
     buckets = -(-n // bucket_size) or 1
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared_bits.value
+        known, counted = shared_bits.value
         entries: dict[int, dict] = defaultdict(lambda: defaultdict(list))
         held = 0
 
@@ -229,7 +273,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, bucket_size: int = 20_000
             for doc_id, data in _text_bytes(batch):
                 first, last, anchor, key = anchors(np.frombuffer(data, np.uint8), length)
                 at = (key & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
-                kept = np.flatnonzero(known[at >> 3] >> (at & 7).astype(np.uint8) & 1)
+                kept = np.flatnonzero(known[at >> 3] >> (at & 7).astype(np.uint8) & 1 & ~np.isin(key, counted))
                 places = zip(first[kept].tolist(), last[kept].tolist(), anchor[kept].tolist(), (key[kept] % np.uint64(buckets)).tolist(), strict=True)
                 for lo, hi, a, bucket in places:
                     entries[bucket][data[a : hi + length], data[lo:a]].append((doc_id, a))
@@ -256,7 +300,8 @@ def repeated_spans(docs: DataFrame, length: int = 200, bucket_size: int = 20_000
         return pd.DataFrame(spans, columns=["doc_id", "start", "end"])
 
     exchanged = docs.mapInArrow(runs, "bucket long, run binary")
-    return exchanged.groupBy("bucket").applyInPandas(merge, "doc_id long, start long, end long")
+    spans = exchanged.groupBy("bucket").applyInPandas(merge, "doc_id long, start long, end long")
+    return spans.unionAll(_counted_spans(docs, common, length)) if len(common) else spans
 
 
 def _union(spans: np.ndarray) -> list[tuple[int, int]]:

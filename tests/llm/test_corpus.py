@@ -46,6 +46,25 @@ def test_repeated_strings_equal_brute_force(docs):
         assert r.extra == "x"
 
 
+def test_common_passages_are_shared_among_tasks(spark, docs, monkeypatch):
+    """A made-up passage between other words in every document: no task sorts more than `bucket_size` suffixes of one anchor."""
+    passage = prose(30, 90)
+    more = spark.createDataFrame([(100 + i, f"{prose(100 + i, 20 + i)} {passage} {prose(200 + i, 30)}") for i in range(40)], "doc_id long, text string")
+    table = docs.select("doc_id", "text").where("doc_id <> 0").unionAll(more).cache()
+
+    def covered(spans):
+        return {(r.doc_id, i) for r in spans.collect() for i in range(r.start, r.end)}
+
+    sorted_only = covered(suffix_dedup.repeated_spans(table))
+    _, _, common = suffix_dedup._repeated_filter(table, 200, 10)
+    assert len(common) > 0
+    assert covered(suffix_dedup.repeated_spans(table, bucket_size=10)) == sorted_only
+    counted = covered(suffix_dedup._counted_spans(table, common, 200))
+    assert {doc_id for doc_id, _ in counted} >= set(range(100, 140))
+    monkeypatch.setattr(suffix_dedup, "_counted_spans", lambda docs, keys, length: docs.sparkSession.createDataFrame([], "doc_id long, start long, end long"))
+    assert covered(suffix_dedup.repeated_spans(table, bucket_size=10)) < sorted_only
+
+
 def test_merge_keeps_order_and_prefixes():
     runs = [sorted(prose(i * 100 + j, 3).encode() for j in range(20)) for i in range(5)] + [[]]
     encoded = [[(suffix_dedup.common_prefix(r[i - 1] if i else b"", s), s, None) for i, s in enumerate(r)] for r in runs]
