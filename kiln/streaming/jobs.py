@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln.streaming.runner import file_stream, run_to_files
-from kiln.streaming.state import chat_updates, final_versions, rolling_mean_updates, settled_means
+from kiln.streaming.state import NO_TIME, chat_updates, final_versions, means_in_ranges, rolling_mean_updates, settled_means
 
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, endpoint string, content_type string, body string"
 EVENT_SCHEMA = "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
@@ -75,13 +75,13 @@ def alert_stream(spark: SparkSession, folder: str, glob: str, out: str, model, c
     return spark.read.parquet(f"{out}/alerts")
 
 
-def rolling_fraud_stream(spark: SparkSession, folder: str, glob: str, out: str, model, n: int = 30, lateness_hours: float = 3.0) -> DataFrame:
+def rolling_fraud_stream(spark: SparkSession, folder: str, glob: str, out: str, model, n: int = 30) -> DataFrame:
     """Per endpoint, the mean of the last n fraud probabilities in (received_at, request_id) order, to one decimal."""
     stream = file_stream(spark, folder, glob, REQUEST_SCHEMA)
-    scored = score_requests(stream, model).withColumn("_t", F.unix_micros("received_at"))
-    updates = rolling_mean_updates(scored, "endpoint", "string", "_t", "request_id", "fraud", n, int(lateness_hours * 3600e6))
-    run_to_files(updates, f"{out}/updates", f"{out}/checkpoints/updates")
-    final = settled_means(spark.read.parquet(f"{out}/updates"), "endpoint", n)
+    time = F.coalesce(F.unix_micros("received_at"), F.lit(NO_TIME)).alias("t")
+    scored = score_requests(stream, model).select("endpoint", time, F.col("request_id").alias("id"), F.col("fraud").alias("v"))
+    run_to_files(scored, f"{out}/scored", f"{out}/checkpoints/scored")
+    final = means_in_ranges(spark.read.parquet(f"{out}/scored"), "endpoint", ["t", "id", "v"], n)
     return final.select(
         F.col("id").alias("request_id"), F.timestamp_micros("t").alias("received_at"), "endpoint", F.round("mean", 1).alias("rolling_fraud")
     )

@@ -6,7 +6,8 @@ before them. A batch merges its rows, recomputes the means from the first
 changed position on, and emits those rows with a per-key version number. These
 are the live means. Rows later than that are in the output too, so the settled
 means are computed from the stored output and don't depend on lateness. Exact
-repeats are told apart by a sequence number.
+repeats are told apart by a sequence number. Where a few keys hold all rows,
+the rows are stored without state and only settled means are computed.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from kiln.operators.ranking import add_position
+
 NO_TIME = -(1 << 62)
 
 ROLLING_STATE = (
@@ -102,9 +105,22 @@ def rolling_mean_updates(stream: DataFrame, key: str, key_type: str, t: str, row
 def settled_means(updates: DataFrame, key: str, n: int) -> DataFrame:
     """(key, t, id, mean): the mean of the last n values of every row, however late it or its neighbours came."""
     rows = updates.groupBy(key, "t", "id", "seq").agg(F.first("v").alias("v"))
-    last = Window.partitionBy(key).orderBy("t", "id", "seq").rowsBetween(1 - n, 0)
-    time = F.when(F.col("t") > NO_TIME, F.col("t")).alias("t")
-    return rows.select(key, time, "id", F.avg("v").over(last).alias("mean"))
+    return means_in_ranges(rows, key, ["t", "id", "seq"], n)
+
+
+def means_in_ranges(rows: DataFrame, key: str, order: list[str], n: int, size: int = 100_000) -> DataFrame:
+    """(key, t, id, mean) of rows with key, t, id and v: the mean of the last n values along `order`, which begins with t.
+
+    The rows of a key are cut into ranges of `size`, each with the n - 1 rows
+    before it, so that many tasks share a key.
+    """
+    size = max(size, n)
+    placed = add_position(rows.withColumn("_key", F.struct(key)), order, "t", by=["_key"], name="_at")
+    own = F.floor(F.col("_at") / size)
+    ranges = F.when(F.col("_at") % size > size - n, F.array(own, own + 1)).otherwise(F.array(own))
+    last = Window.partitionBy("_key", "_range").orderBy("_at").rowsBetween(1 - n, 0)
+    means = placed.withColumn("_range", F.explode(ranges)).withColumn("mean", F.avg("v").over(last)).where(F.col("_range") == own)
+    return means.select(key, F.when(F.col("t") > NO_TIME, F.col("t")).alias("t"), "id", "mean")
 
 
 def final_versions(updates: DataFrame, keys: list[str]) -> DataFrame:

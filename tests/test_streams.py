@@ -1,10 +1,11 @@
+import glob
 import tempfile
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kiln.plans import documents, fraud, streams
-from kiln.streaming import jobs
+from kiln.streaming import jobs, state
 
 
 def _split_table(spark, data_dir, name, parts, key):
@@ -53,6 +54,25 @@ def test_rolling_means_are_exact_however_late_rows_come(spark, sf001):
     assert got.exceptAll(want).count() == 0
 
 
+def test_many_tasks_share_the_means_of_a_key(spark):
+    rows = spark.range(1000).select(F.when(F.col("id") % 3 > 0, F.lit("a")).alias("k"), (F.col("id") % 90).alias("t"), "id", F.when(F.col("id") % 7 > 0, F.rand(1)).alias("v")).cache()
+    want = rows.select("k", "t", "id", F.avg("v").over(Window.partitionBy("k").orderBy("t", "id").rowsBetween(-29, 0)).alias("mean"))
+    for size in (30, 64, 100_000):
+        assert sorted(state.means_in_ranges(rows, "k", ["t", "id"], 30, size).collect(), key=lambda r: r.id) == want.orderBy("id").collect()
+
+
+def test_fraud_means_need_no_state(spark, sf001):
+    _, model = fraud.latest_or_trained_model(spark, sf001)
+    out = tempfile.mkdtemp(prefix="kiln-stream-out-")
+    got = jobs.rolling_fraud_stream(spark, sf001, "fraud_requests.parquet", out, model)
+    scored = jobs.score_requests(spark.read.parquet(f"{sf001}/fraud_requests.parquet"), model)
+    last = Window.partitionBy("endpoint").orderBy("received_at", "request_id", "fraud").rowsBetween(-29, 0)
+    want = scored.select("request_id", "received_at", "endpoint", F.round(F.avg("fraud").over(last), 1).alias("rolling_fraud"))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+    assert not glob.glob(f"{out}/checkpoints/*/state/*")
+
+
 def test_tables_stored_as_folders_are_read(spark, sf001):
     folder = tempfile.mkdtemp(prefix="kiln-stream-table-")
     spark.read.parquet(f"{sf001}/conversations.parquet").repartition(3, "conv_id").write.parquet(f"{folder}/conversations.parquet")
