@@ -127,6 +127,10 @@ def _source_key(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+def _lines_folder(spark: SparkSession, data_dir: str) -> str:
+    return f"{job_dir(spark, f'netflix_ingest/{_source_key(data_dir)}')}/lines"
+
+
 LINES = (
     "movie_id long, user_id long, rating int, rated_on date, file_name string, line_no int, line string, reason string, kept boolean"
 )
@@ -140,7 +144,7 @@ def netflix_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     are those with lines in it, so neither a rerun nor one after a crash adds a
     line twice.
     """
-    folder = f"{job_dir(spark, f'netflix_ingest/{_source_key(data_dir)}')}/lines"
+    folder = _lines_folder(spark, data_dir)
     files = read_table(spark, data_dir, "rating_files")
     stored = read_stored(spark, folder, LINES)
     if stored is not None:
@@ -151,6 +155,12 @@ def netflix_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.select("movie_id", "user_id", "rating", "rated_on", "file_name")
 
 
+def refused_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that earlier ingests set aside, with the file and the reason."""
+    stored = spark.read.schema(LINES).parquet(_lines_folder(spark, data_dir))
+    return stored.where(~F.col("kept")).select("file_name", "line_no", "line", "reason")
+
+
 def well_formed_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_rating_files(read_table(spark, data_dir, "rating_files"))
     return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", "movie_id", "user_id", "rating", "rated_on")

@@ -31,8 +31,8 @@ def file_lines(files: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Typed fields and a `reason` (NULL for well-formed lines) for each rating line."""
     parts = F.split(F.col("line"), ",", -1)
-    user_txt, rating_txt, date_txt = (F.element_at(parts, i) for i in (1, 2, 3))
-    user = F.when(user_txt.rlike(r"^-?\d{1,18}$"), F.expr("try_cast(element_at(split(line, ',', -1), 1) AS BIGINT)"))
+    user_txt, rating_txt, date_txt = (F.try_element_at(parts, F.lit(i)) for i in (1, 2, 3))
+    user = F.when(user_txt.rlike(r"^-?\d{1,18}$"), user_txt.try_cast("long"))
     rating = F.when(rating_txt.rlike(r"^\d{1,2}$"), rating_txt.cast("int"))
     date = F.when(date_txt.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(date_txt, "yyyy-MM-dd"))
     reason = (

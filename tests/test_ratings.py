@@ -41,6 +41,16 @@ def test_files_that_arrive_later_are_added_once(spark, sf001):
         assert got == ratings.well_formed_ratings(spark, folder).count() > 0
 
 
+def test_short_and_long_lines_are_quarantined_with_file_and_text(spark):
+    folder = tempfile.mkdtemp(prefix="kiln-ratings-")
+    content = "7:\n11\n12,4\n13,4,2005-01-02\n14,4,2005-01-02,x\n,5,2005-01-02\n"  # made up for the test
+    spark.createDataFrame([("mv_0000007.txt", content)], "file_name string, content string").write.parquet(f"{folder}/rating_files.parquet")
+    loaded = ratings.netflix_ingest(spark, folder).collect()
+    assert [(r.movie_id, r.user_id, r.rating) for r in loaded] == [(7, 13, 4)]
+    refused = ratings.refused_lines(spark, folder).collect()
+    assert {(r.file_name, r.line) for r in refused} == {("mv_0000007.txt", x) for x in ("11", "12,4", "14,4,2005-01-02,x", ",5,2005-01-02")}
+
+
 def test_reach_within_tolerance(spark, sf001):
     approx = ratings.movie_reach_approx(spark, sf001)
     exact = ratings.read_table(spark, sf001, "movie_ratings").groupBy("movie_id").agg(
