@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import chat_format, collision_search, metric_tree, packing, ppm, simhash, source_mixing, suffix_dedup, toxicity, url_filter
+from kiln.llm import chat_format, collision_search, conversation_repair, metric_tree, packing, ppm, simhash, source_mixing, suffix_dedup, toxicity, url_filter
 from kiln.sources.tables import read_table
 from kiln.sources.workspace import materialize
 
@@ -40,6 +40,13 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def repaired_conversation_digests(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults and cheapest edits of each conversation, with a digest of its repaired turns."""
+    told = F.transform("repaired", lambda t: F.concat(t.role, F.lit(":"), t.text))
+    repaired = conversation_repair.repair_conversations(turns, conv_ids)
+    return repaired.withColumn("repaired_sha256", F.sha2(F.array_join(told, "\n"), 256)).drop("repaired")
+
+
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
 
