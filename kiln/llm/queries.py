@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import chat_format, collision_search, conversation_repair, metric_tree, packing, ppm, simhash, source_mixing, suffix_dedup, toxicity, url_filter
+from kiln.llm import chat_format, collision_search, conversation_repair, metric_tree, packing, phrase_dedup, ppm, simhash, source_mixing, suffix_dedup, toxicity, url_filter
 from kiln.sources.tables import read_table
 from kiln.sources.workspace import materialize
 
@@ -99,6 +99,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def repeated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without phrases of 35 words that occur more than once."""
+    cut = phrase_dedup.remove_phrases(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one, found by collision counting."""
     return collision_search.nearest_by_inner_product(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
