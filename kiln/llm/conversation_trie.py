@@ -28,6 +28,8 @@ from kiln.sources.workspace import materialize
 
 TURN_BYTES = 20
 IDS_PER_ROW = 10_000
+#: The children of one skeleton node are joined with it in so many parts.
+JOIN_PARTS = 64
 
 SUMS = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
 NODE = {"node": "binary", "parent": "binary"} | dict.fromkeys(["conv_id", "depth", "parent_conv_id", *SUMS], "long") | {"ends_sha256": "string"}
@@ -139,7 +141,9 @@ def trie_nodes(conversations: DataFrame, shard_size: int = 100_000) -> DataFrame
     none = F.lit(sha256().hexdigest())
     skeleton = found.where("node is not null").groupBy("node").agg(F.min("conv_id").alias("conv_id"), *totals, *same)
     nodes = found.where("node is null").unionByName(skeleton.withColumn("ends_sha256", F.coalesce("ends_sha256", none)))
-    parents = skeleton.select(F.col("node").alias("parent"), F.col("conv_id").alias("_least"))
-    below = nodes.where("parent is not null").join(parents, "parent").withColumn("parent_conv_id", F.col("_least"))
+    parts = F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))).alias("part")
+    parents = skeleton.select(F.col("node").alias("parent"), F.col("conv_id").alias("_least"), parts)
+    children = nodes.where("parent is not null").withColumn("part", F.pmod(F.xxhash64("conv_id", "depth"), F.lit(JOIN_PARTS)).cast("int"))
+    below = children.join(parents, ["parent", "part"]).withColumn("parent_conv_id", F.col("_least"))
     names = ["conv_id", "depth", "parent_conv_id", *SUMS, "ends_sha256"]
     return nodes.where("parent is null").select(*names).unionAll(below.select(*names))
