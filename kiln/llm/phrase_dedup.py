@@ -9,8 +9,9 @@ so the many ways in which a common passage is surrounded go to many groups. Most
 prefixes occur once; a bitmap leaves their suffixes out.
 
 A suffix brings along the words before it that phrases with its anchor need.
-Each group is a memory-sized set of such stretches of text, each with all places
-where it stands. The tree over all suffixes of a group is built level by level,
+Each group is a memory-sized set of such stretches of text. A stretch that a task
+finds more than once is known to repeat; it enters its group once, without the
+places where it stands, which are passed on beside the groups. The tree over all suffixes of a group is built level by level,
 down to depth `length`, and only below nodes that several places share. The
 nodes left at that depth are repeats.
 
@@ -39,7 +40,7 @@ from kiln.sources.workspace import materialize
 
 SHORT, LONG = 8, 24
 #: A prefix is common if it has at least this many of all, and this share of all, in one document of SAMPLED.
-COMMON, COMMON_SHARE, SAMPLED = 20, 1e-7, 16
+COMMON, COMMON_SHARE, SAMPLED = 20, 1e-6, 16
 STRETCHES_PER_GROUP = 10_000
 FILTER_BITS = 27
 
@@ -201,7 +202,7 @@ def repeated_spans(docs: DataFrame, length: int, common: np.ndarray) -> DataFram
     bits, n = _repeated_filter(docs, length, common)
     shared = docs.sparkSession.sparkContext.broadcast((bits, common))
     groups = max(1, -(-n // STRETCHES_PER_GROUP))
-    places = pa.list_(pa.struct([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("first", pa.int64())]))
+    places = pa.list_(pa.struct([(name, pa.int64()) for name in ("doc_id", "text_hash", "first", "phrases")]))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, common = shared.value
@@ -213,31 +214,39 @@ def repeated_spans(docs: DataFrame, length: int, common: np.ndarray) -> DataFram
             first, last, keys = first[kept], last[kept], keys[kept]
             text = np.searchsorted(bounds, first, side="right") - 1
             found = defaultdict(list)
-            rows = zip((keys % np.uint64(groups)).tolist(), starts[first].tolist(), ends[last + length - 1].tolist(), text.tolist(), (first - bounds[text]).tolist(), strict=True)
-            for group, a, b, t, at in rows:
-                found[group, data[a:b]].append((*ids[t], at))
-            where = [[{"doc_id": d, "text_hash": h, "first": f} for d, h, f in x] for x in found.values()]
-            columns = [pa.array([g for g, _ in found], pa.int64()), pa.array([s for _, s in found], pa.binary()), pa.array(where, places)]
-            yield pa.RecordBatch.from_arrays(columns, ["group", "stretch", "places"])
+            rows = zip((keys % np.uint64(groups)).tolist(), starts[first].tolist(), ends[last + length - 1].tolist(), text.tolist(), (first - bounds[text]).tolist(), (last + 1 - first).tolist(), strict=True)
+            for group, a, b, t, at, n in rows:
+                found[group, data[a:b]].append({"doc_id": ids[t][0], "text_hash": ids[t][1], "first": at, "phrases": n})
+            alone = [(group, stretch, 1, where) for (group, stretch), where in found.items() if len(where) == 1]
+            known = [(group, stretch, 2, []) for (group, stretch), where in found.items() if len(where) > 1]
+            passed = defaultdict(list)
+            for where in found.values():
+                for place in where if len(where) > 1 else ():
+                    passed[place["text_hash"] % groups].append(place)
+            rows = alone + known + [(group, b"", 0, where) for group, where in passed.items()]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 4, [pa.int64(), pa.binary(), pa.int64(), places], strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["group", "stretch", "copies", "places"])
 
     def subtree(table: pa.Table) -> pa.Table:
-        places = table.column("places").combine_chunks()
-        copies = np.diff(places.offsets.to_numpy())
         _, _, hashes, bounds, _ = hash_words(table.column("stretch").to_pylist())
-        repeated = repeated_phrases(hashes, bounds, copies, length)
+        repeated = repeated_phrases(hashes, bounds, table.column("copies").to_numpy(), length)
         # runs of repeated phrases; a stretch ends with words at which no phrase begins, so runs don't cross stretches
         edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
         low, high = edges[::2], edges[1::2]
         stretch = np.searchsorted(bounds, low, side="right") - 1
-        row = np.repeat(np.arange(len(low)), copies[stretch])
-        within = np.arange(len(row)) - np.repeat(np.cumsum(copies[stretch]) - copies[stretch], copies[stretch])
-        where = places.flatten().take(pa.array(np.cumsum(copies)[stretch[row]] - copies[stretch[row]] + within))
-        doc_id, text_hash, first = where.flatten()
-        start = first.to_numpy() + (low - bounds[stretch])[row]
-        return pa.table([doc_id, text_hash, pa.array(start), pa.array(start + (high - low)[row] + length - 1)], ["doc_id", "text_hash", "start", "end"])
-
-    kind = "array<struct<doc_id: long, text_hash: long, first: long>>"
-    dealt = docs.mapInArrow(stretches, f"group long, stretch binary, places {kind}")
+        places = table.column("places").combine_chunks()
+        offsets = places.offsets.to_numpy()
+        # a stretch found alone has one place; those passed on beside the group are repeated as a whole
+        own = np.diff(offsets)[stretch] == 1
+        low, high, stretch = low[own] - bounds[stretch[own]], high[own] - bounds[stretch[own]], stretch[own]
+        passed = np.flatnonzero(np.repeat(table.column("copies").to_numpy() == 0, np.diff(offsets)))
+        doc_id, text_hash, first, phrases = places.flatten().take(pa.array(np.append(offsets[stretch] - offsets[0], passed))).flatten()
+        start = first.to_numpy() + np.append(low, np.zeros(len(passed), np.int64))
+        end = first.to_numpy() + np.append(high, phrases.to_numpy()[len(low) :]) + length - 1
+        return pa.table([doc_id, text_hash, pa.array(start), pa.array(end)], ["doc_id", "text_hash", "start", "end"])
+
+    kind = "array<struct<doc_id: long, text_hash: long, first: long, phrases: long>>"
+    dealt = docs.mapInArrow(stretches, f"group long, stretch binary, copies long, places {kind}")
     return dealt.groupBy("group").applyInArrow(subtree, "doc_id long, text_hash long, start long, end long")
 
 
