@@ -14,6 +14,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.sources.workspace import materialize
+
 BUCKET = "_kiln_bucket"
 FEWEST_BUCKETS, ROWS_PER_BUCKET = 64, 1_000_000
 
@@ -105,3 +107,20 @@ def add_prefix_sum(
     w = Window.partitionBy(*by, BUCKET).orderBy(*_as_cols(order)).rowsBetween(Window.unboundedPreceding, end)
     run = F.coalesce(F.sum(value).over(w), F.lit(0))
     return joined.withColumn(name, F.col("_kiln_offset") + run).drop("_kiln_offset", BUCKET)
+
+
+def add_position_in_order(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str = "position") -> DataFrame:
+    """0-based position of each row within its `by` group, for order columns of any type.
+
+    Rows are range-partitioned by group and order, so that a large group is shared
+    among tasks, and stored with the number of their part, so that parts stay as
+    they are. `order` should end in a unique tie-break.
+    """
+    part, before = "_kiln_part", "_kiln_before"
+    ranged = df.repartitionByRange(*by, *order).withColumn(part, F.spark_partition_id())
+    stored = materialize(ranged, "ranged-positions")
+    counts = stored.groupBy(*by, part).agg(F.count("*").alias("_kiln_n"))
+    earlier = Window.partitionBy(*by).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn(before, F.coalesce(F.sum("_kiln_n").over(earlier), F.lit(0))).drop("_kiln_n")
+    within = F.row_number().over(Window.partitionBy(*by, part).orderBy(*order))
+    return stored.join(counts, [*by, part]).withColumn(name, F.col(before) + within - 1).drop(part, before)

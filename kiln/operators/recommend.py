@@ -7,14 +7,21 @@ factor lookup. Pairs whose user or item has no training rating are dropped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kiln.operators.encoders import dense_ids
 
+USERS_PER_BLOCK, ITEMS_PER_BLOCK = 20_000, 50_000
+#: Personal terms count at least this much when items are ranked, so that a model without use for them still has an order.
+LEAST_STRENGTH = 0.01
+
 
 @dataclass
 class RatingModel:
@@ -28,6 +35,11 @@ class RatingModel:
     high: float
     strength: float = 1.0
 
+    def release(self) -> None:
+        """Frees the cached tables; predictions that were not stored are computed anew afterwards."""
+        self.users.unpersist()
+        self.items.unpersist()
+
 
 def fit_rating_model(
     train: DataFrame,
@@ -38,17 +50,20 @@ def fit_rating_model(
     rank: int = 8,
     reg: float = 1.0,
     seed: int = 42,
+    strength: float | None = None,
 ) -> RatingModel:
-    """Fit on all ratings; a first fit without a fifth of the user-item pairs tells how much the personal terms may count."""
+    """Fit on all ratings. Unless `strength` says how much the personal terms count, a first fit without a fifth of the user-item pairs finds it."""
     r = train.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(rating).cast("double").alias("_r"))
     r = r.where(F.col("_r").isNotNull()).cache()
     held = F.pmod(F.xxhash64("_u", "_i"), F.lit(5)) == 0
     model = _fit_terms(r, shrink, rank, reg, seed)
-    if not r.where(~held).isEmpty():
+    if strength is not None:
+        model.strength = strength
+    elif not r.where(~held).isEmpty():
         first = _fit_terms(r.where(~held), shrink, rank, reg, seed)
         model.strength = _useful_strength(first, r.where(held))
-        first.users.unpersist()
-        first.items.unpersist()
+        first.release()
+    r.unpersist()
     return model
 
 
@@ -91,6 +106,72 @@ def predict_ratings(model: RatingModel, pairs: DataFrame, user: str = "user_id",
     return scored.withColumn("prediction", clipped.cast("double")).drop("_u", "_i", "_own")
 
 
+def _best_of_block(users: pd.DataFrame, items: pd.DataFrame, k: int) -> Iterator[pd.DataFrame]:
+    """The k best items of one block for each user, without the user's own; ties go to the smaller item."""
+    items = items.sort_values("_i")
+    tastes, traits, bias = np.stack(users["_taste"]), np.stack(items["_trait"]), items["_bi"].to_numpy()
+    column = np.full(int(items["_item"].max()) + 1, -1)
+    column[items["_item"]] = np.arange(len(items))
+    for at in range(0, len(users), 256):
+        some = users.iloc[at : at + 256]
+        scores = tastes[at : at + 256] @ traits.T + bias + some["_bu"].to_numpy()[:, None]
+        own = np.concatenate(some["_own_items"].to_numpy())
+        row = np.repeat(np.arange(len(some)), some["_own_items"].str.len())
+        inside = own < len(column)
+        row, own = row[inside], column[own[inside]]
+        scores[row[own >= 0], own[own >= 0]] = -np.inf
+        worst = np.partition(scores, max(0, len(items) - k), axis=1)[:, max(0, len(items) - k)]
+        row, item = np.nonzero((scores >= worst[:, None]) & np.isfinite(scores))
+        order = np.lexsort((item, -scores[row, item], row))
+        row, item = row[order], item[order]
+        kept = np.arange(len(row)) - np.searchsorted(row, row) < k
+        row, item = row[kept], item[kept]
+        yield pd.DataFrame({"_u": some["_u"].to_numpy()[row], "_i": items["_i"].to_numpy()[item], "_score": scores[row, item]})
+
+
+def recommend_for_all(model: RatingModel, seen: DataFrame, k: int = 10, user: str = "user_id", item: str = "movie_id") -> DataFrame:
+    """(user, rank, item, score): the k items with the highest predicted rating for each user of the model.
+
+    seen: (user, item) pairs that are not recommended. Users and items are cut into
+    blocks; a task multiplies one block of each and keeps k items a user. Scores
+    aren't clipped to the rating scale, so that the best items keep their order.
+    """
+    own = seen.select(F.col(user).alias("_u"), F.col(item).alias("_i")).join(model.items.select("_i", "_item"), "_i")
+    own = own.groupBy("_u").agg(F.collect_set("_item").alias("_own_items"))
+    tastes = model.factors.userFactors.select(F.col("id").alias("_user"), F.col("features").alias("_taste"))
+    traits = model.factors.itemFactors.select(F.col("id").alias("_item"), F.col("features").alias("_trait"))
+    users = model.users.join(tastes, "_user").join(own, "_u", "left")
+    users = users.withColumn("_own_items", F.coalesce("_own_items", F.array().cast(own.schema["_own_items"].dataType)))
+    user_blocks = -(-model.users.count() // USERS_PER_BLOCK)
+    item_blocks = -(-model.items.count() // ITEMS_PER_BLOCK)
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    users = users.withColumn("_ub", F.col("_user") % user_blocks).withColumn("_ib", each(item_blocks))
+    items = model.items.join(traits, "_item").withColumn("_ib", F.col("_item") % item_blocks).withColumn("_ub", each(user_blocks))
+
+    def best(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        if users.empty or items.empty:
+            return pd.DataFrame({"_u": [], "_i": [], "_score": []})
+        return pd.concat(_best_of_block(users, items, k))
+
+    types = dict(model.users.dtypes) | dict(model.items.dtypes)
+    found = users.groupBy("_ub", "_ib").cogroup(items.groupBy("_ub", "_ib")).applyInPandas(best, f"_u {types['_u']}, _i {types['_i']}, _score double")
+    rank = F.row_number().over(Window.partitionBy("_u").orderBy(F.desc("_score"), "_i"))
+    score = F.lit(model.mean) + F.lit(max(model.strength, LEAST_STRENGTH)) * F.col("_score")
+    ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select(F.col("_u").alias(user), "rank", F.col("_i").alias(item), score.alias("score"))
+
+
+def rating_errors(model: RatingModel, unseen: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating") -> DataFrame:
+    """One row: n, rmse of the model on ratings it has not seen, and rmse_mean, that of predicting the train mean.
+
+    Where the model knows the user or the movie not, it predicts the mean too.
+    """
+    known = predict_ratings(model, unseen.select(user, item).distinct(), user, item).select(user, item, "prediction")
+    told = unseen.join(known, [user, item], "left")
+    off = F.coalesce("prediction", F.lit(model.mean)) - F.col(rating)
+    return told.agg(F.count("*").alias("n"), F.sqrt(F.avg(off * off)).alias("rmse"), F.sqrt(F.avg((F.col(rating) - model.mean) ** 2)).alias("rmse_mean"))
+
+
 def answer_requests(model: RatingModel, requests: DataFrame, titles: DataFrame | None = None) -> DataFrame:
     """Predict, for each request (request_id, user_id, items map movie -> rating), the user's rating of
     every requested movie. Movies or users the model has never seen are left out.
@@ -101,9 +182,3 @@ def answer_requests(model: RatingModel, requests: DataFrame, titles: DataFrame |
         scored = scored.join(titles.select("movie_id", "title"), "movie_id", "left")
     cols = ["request_id", "user_id", "movie_id"] + (["title"] if titles is not None else []) + ["posted_rating", "prediction"]
     return scored.select(*cols)
-
-
-def json_responses(answers: DataFrame) -> DataFrame:
-    """One JSON object per request mapping each requested movie id to its predicted rating."""
-    per = answers.groupBy("request_id").agg(F.map_from_entries(F.collect_list(F.struct(F.col("movie_id").cast("string"), "prediction"))).alias("m"))
-    return per.select("request_id", F.to_json("m").alias("response"))

@@ -15,10 +15,10 @@ from pyspark.sql import Window
 from kiln.functions.random import uniform
 from kiln.operators.encoders import dense_ids
 from kiln.operators.ranking import add_position
-from kiln.operators.recommend import fit_rating_model, predict_ratings
+from kiln.operators.recommend import fit_rating_model, predict_ratings, rating_errors, recommend_for_all
 from kiln.sources.rating_files import parse_rating_files
 from kiln.sources.tables import read_table
-from kiln.sources.workspace import job_dir, read_stored, run_dir
+from kiln.sources.workspace import job_dir, materialize, read_stored, run_dir
 
 SEED = 42
 
@@ -113,6 +113,35 @@ def movielens_per_user_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder).select("user_id", "movie_id", "rating", "rated_ts", "split")
 
 
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """The latest rating of each user and movie, the higher one of equal times."""
+    latest = F.max(F.struct("rated_ts", "rating")).alias("latest")
+    return ratings.where(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(latest).select("user_id", "movie_id", "latest.*")
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies that each user has not rated and is predicted to like best.
+
+    A first model, fitted on the earlier nine tenths of the ratings, is measured on
+    the last tenth; how much its personal terms count is kept for the model of all
+    ratings. Recommendations and quality are stored side by side.
+    """
+    rows = read_table(spark, data_dir, "movie_ratings")
+    ratings = materialize(latest_ratings(rows), "latest-ratings")
+    folder = run_dir(spark, "movie_recommendations")
+    until = ratings.approxQuantile("rated_ts", [0.9], 0.001)[0]
+    early, late = ratings.where(F.col("rated_ts") <= until), ratings.where(F.col("rated_ts") > until)
+    measured = fit_rating_model(early)
+    rating_errors(measured, late).write.parquet(f"{folder}/quality")
+    measured.release()
+    model = fit_rating_model(ratings, strength=measured.strength)
+    titles = read_table(spark, data_dir, "movie_titles").select("movie_id", "title")
+    best = recommend_for_all(model, rows.select("user_id", "movie_id")).join(titles, "movie_id", "left")
+    best.select("user_id", "rank", "movie_id", "title", "score").write.parquet(f"{folder}/recommendations")
+    model.release()
+    return spark.read.parquet(f"{folder}/recommendations")
+
+
 # Rating files: ingest, named time ranges, dictionaries, baselines, ALS.
 
 RANGES = [
@@ -236,12 +265,6 @@ def apply_id_maps(df: DataFrame, users: DataFrame, items: DataFrame) -> DataFram
     return df.join(u, "user_id", "inner").join(i, "movie_id", "inner")
 
 
-def invert_id_maps(df: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    u = users.select(F.col("dense_id").alias("user_dense"), F.col("raw_id").alias("user_id"))
-    i = items.select(F.col("dense_id").alias("item_dense"), F.col("raw_id").alias("movie_id"))
-    return df.join(u, "user_dense", "inner").join(i, "item_dense", "inner")
-
-
 def netflix_baseline_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of each range's movie-mean prediction on its evaluation rows, plain and rounded half-even."""
     rows, _ = time_split(well_formed_ratings(spark, data_dir))
@@ -270,6 +293,7 @@ def netflix_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     out = scored.select("user_id", "movie_id", F.col("prediction").cast("double").alias("prediction"), "rating")
     folder = run_dir(spark, "netflix_rating_model")
     out.write.option("sep", "\t").csv(folder)
+    model.release()
     return spark.read.schema("user_id bigint, movie_id bigint, prediction double, rating double").option("sep", "\t").csv(folder)
 
 
