@@ -61,7 +61,7 @@ def fit_rating_model(
         model.strength = strength
     elif not r.where(~held).isEmpty():
         first = _fit_terms(r.where(~held), shrink, rank, reg, seed)
-        model.strength = _useful_strength(first, r.where(held))
+        model.strength = useful_strength(first, r.where(held), "_u", "_i", "_r")
         first.release()
     r.unpersist()
     return model
@@ -84,10 +84,11 @@ def _fit_terms(r: DataFrame, shrink: float, rank: int, reg: float, seed: int) ->
     return RatingModel(mean, users, items, als.fit(residual), low, high)
 
 
-def _useful_strength(model: RatingModel, unseen: DataFrame) -> float:
+def useful_strength(model: RatingModel, unseen: DataFrame, user: str = "user_id", item: str = "movie_id", rating: str = "rating") -> float:
     """Least-squares factor for the personal terms on ratings that the model has not seen, kept within 0 and 1."""
+    keyed = unseen.select(F.col(user).alias("_u"), F.col(item).alias("_i"), F.col(rating).alias("_r"))
     own, above = F.col("_own"), F.col("_r") - model.mean
-    told, total = _with_personal_terms(model, unseen).agg(F.sum(own * above), F.sum(own * own)).first()
+    told, total = _with_personal_terms(model, keyed).agg(F.sum(own * above), F.sum(own * own)).first()
     return min(1.0, max(0.0, told / total)) if total else 1.0
 
 

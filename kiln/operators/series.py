@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kiln.functions.random import normal, py_uniform, uniform
 from kiln.operators.parallel import spread
@@ -236,3 +237,26 @@ def random_sample_interpolate(
         interp = F.when(q["s"] == p["s"], p["v"]).otherwise(p["v"] + (q["v"] - p["v"]) * frac)
         out = out.withColumn(c, F.when(F.col(f"_k_{c}"), F.col(c)).otherwise(interp)).drop(f"_k_{c}", f"_p_{c}", f"_q_{c}")
     return out.drop("_n", "_first", "_last")
+
+
+def least_squares(rows: DataFrame, by: str, inputs: str, target: str, n_inputs: int) -> DataFrame:
+    """(by, weights, intercept) of the linear model of `target` on the array `inputs`, for each group.
+
+    Groups send only sums of products, so they may be of any size. Rows that lack a
+    value don't count. Of several best models, such as for constant inputs, it is
+    the one with the least weights.
+    """
+    values = [F.col(inputs)[i] for i in range(n_inputs)] + [F.lit(1.0), F.col(target)]
+    whole = F.forall(inputs, lambda x: x.isNotNull()) & F.col(target).isNotNull()
+    size = len(values)
+    products = F.array(*(F.sum(values[i] * values[j]) for i in range(size) for j in range(size)))
+    sums = rows.where(whole).groupBy(by).agg(products.alias("_sums"))
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def solve(sums: pd.Series) -> pd.Series:
+        tables = np.stack(sums.to_numpy()).reshape(-1, size, size) if len(sums) else np.empty((0, size, size))
+        solved = np.linalg.pinv(tables[:, :-1, :-1], rcond=1e-12, hermitian=True) @ tables[:, :-1, -1:]
+        return pd.Series(list(solved[:, :, 0]), dtype=object)
+
+    found = sums.select(by, solve("_sums").alias("_w"))
+    return found.select(by, F.slice("_w", 1, n_inputs).alias("weights"), F.col("_w")[n_inputs].alias("intercept"))

@@ -128,3 +128,27 @@ def rank_tokens_by_count(counts: DataFrame, name: str = "rank") -> DataFrame:
     """0-based rank of each distinct token by count descending, then token."""
     keyed = counts.withColumn("_neg", -F.col("count").cast("double"))
     return add_position(keyed, [F.col("count").desc(), F.col("token").asc()], "_neg", name=name).drop("_neg")
+
+
+def document_frequencies(texts: DataFrame, terms: str) -> DataFrame:
+    """(term, df): in how many rows of the array column `terms` each term occurs."""
+    return texts.select(F.explode(F.array_distinct(terms)).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+
+
+def tfidf(texts: DataFrame, key: str, terms: str, frequencies: DataFrame, n: int) -> DataFrame:
+    """(key, features): each known term of a row once, in binary order, with count * ln((n + 1) / (df + 1)).
+
+    frequencies: (term, df) over n rows. Terms in at least a hundredth of them are
+    few, so they are broadcast; that way no task gets all rows of a common word.
+    """
+    counts = texts.select(key, F.explode(terms).alias("term")).groupBy(key, "term").agg(F.count("*").alias("n"))
+    common = F.col("df") * 100 >= n
+    # a row has some hundred terms, so there are at most some ten thousand common ones
+    told = counts.join(F.broadcast(frequencies.where(common)), "term", "left")
+    weight = F.col("n") * F.log(F.lit(n + 1.0) / (F.col("df") + 1))
+    feature = F.struct("term", weight.alias("weight"))
+    frequent = told.where(F.col("df").isNotNull()).select(key, feature.alias("f"))
+    rare = told.where(F.col("df").isNull()).drop("df").join(frequencies.where(~common), "term").select(key, feature.alias("f"))
+    found = frequent.unionAll(rare).groupBy(key).agg(F.sort_array(F.collect_list("f")).alias("features"))
+    none = F.array().cast(found.schema["features"].dataType)
+    return texts.select(key).join(found, key, "left").withColumn("features", F.coalesce("features", none))

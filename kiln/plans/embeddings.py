@@ -8,16 +8,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, predict_batch_udf
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.operators import images, metrics, vectors
+from kiln.operators import images, metrics, neighbours, softmax_head, vectors
 from kiln.operators.splits import weighted_split
 from kiln.sources.tables import read_table
-from kiln.sources.workspace import run_dir
+from kiln.sources.workspace import materialize, run_dir
 
 SEED = 42
 SIDE = 8
@@ -273,36 +272,36 @@ def batch_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def linear_probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Multinomial logistic head on frozen vectors, one more optimiser pass per epoch, best epoch kept.
+    """Multinomial logistic head on frozen vectors, trained for 15 epochs of one pass each; the best epoch is kept.
 
-    The best epoch's validation confusion matrix and model are written out.
+    The best epoch's validation confusion matrix and weights are written out.
     """
-    e = _embeddings(spark, data_dir).where(F.col("label").isNotNull())
+    e = _embeddings(spark, data_dir).where(F.col("label").isNotNull() & F.col("embedding").isNotNull())
     parts = weighted_split(e, "label", "vec_id", [0.7, 0.3], ["train", "valid"])
-    data = parts.select("vec_id", F.col("label").cast("double").alias("y"), array_to_vector(F.col("embedding").cast("array<double>")).alias("features"), "split").cache()
-    train = data.where("split = 'train'")
-    valid = data.where("split = 'valid'")
-    rows = []
-    fitted = {}
-    for epoch in range(1, 16):
-        model = LogisticRegression(labelCol="y", featuresCol="features", family="multinomial", maxIter=epoch, regParam=0.0, tol=0.0).fit(train)
-        loss = float(model.summary.objectiveHistory[-1]) if model.summary.objectiveHistory else float("nan")
-        acc = model.transform(valid).agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
-        rows.append((epoch, loss, float(acc) if acc is not None else 0.0))
-        fitted[epoch] = model
-    best_acc = max(r[2] for r in rows)
-    best_epoch = min(r[0] for r in rows if r[2] == best_acc)
+    data = materialize(parts.select("vec_id", F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("vec"), "split"), "probe-vectors")
+    epochs = softmax_head.fit(data, "vec", "label", epochs=15)
+    best_accuracy = max(e.accuracy for e in epochs)
+    best = next(e for e in epochs if e.accuracy == best_accuracy)
     folder = run_dir(spark, "linear_probe")
-    best = fitted[best_epoch]
-    best.write().save(f"{folder}/model")
-    scored = best.transform(valid).select(F.col("y").cast("int").alias("truth"), F.col("prediction").cast("int").alias("predicted"))
-    classes = [r[0] for r in e.select(F.col("label").cast("int")).distinct().orderBy(F.col("label")).collect()]
-    metrics.confusion_matrix(scored, "truth", "predicted", classes).write.parquet(f"{folder}/confusion")
-    data.unpersist()
-    out = [(ep, loss, acc, ep == best_epoch) for ep, loss, acc in rows]
+    weights = [(int(c), w.tolist()) for c, w in zip(best.classes, best.weights, strict=True)]
+    spark.createDataFrame(weights, "label long, weights array<double>").write.parquet(f"{folder}/model")
+    predicted = softmax_head.predict(best, F.col("vec"))
+    scored = data.where("split = 'valid'").select(F.col("label").cast("int").alias("truth"), predicted.cast("int").alias("predicted"))
+    metrics.confusion_matrix(scored, "truth", "predicted", [int(c) for c in best.classes]).write.parquet(f"{folder}/confusion")
+    out = [(e.number, e.loss, e.accuracy, e is best) for e in epochs]
     return spark.createDataFrame(out, "epoch int, train_loss double, val_accuracy double, best boolean")
 
 
+def knn_join_approximate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About the 5 nearest other vectors of every vector by L2 distance; recall on a sample is stored beside them."""
+    v = _vectors(spark, data_dir).select("id", F.col("vec").cast("array<double>").alias("vec"))
+    folder = run_dir(spark, "knn_join_approximate")
+    neighbours.nearest_approximate(v, k=5, seed=SEED).write.parquet(f"{folder}/neighbours")
+    found = spark.read.parquet(f"{folder}/neighbours")
+    neighbours.measure_recall(found, v, k=5).write.parquet(f"{folder}/recall")
+    return found.select(F.col("id").alias("vec_id"), "rank", "neighbour_id", "distance")
+
+
 # Reference SQL (DuckDB dialect) stating the same results over the raw tables.
 
 _IMAGES = """

@@ -15,7 +15,7 @@ from pyspark.sql import Window
 from kiln.functions.random import uniform
 from kiln.operators.encoders import dense_ids
 from kiln.operators.ranking import add_position
-from kiln.operators.recommend import fit_rating_model, predict_ratings, rating_errors, recommend_for_all
+from kiln.operators.recommend import fit_rating_model, predict_ratings, rating_errors, recommend_for_all, useful_strength
 from kiln.sources.rating_files import parse_rating_files
 from kiln.sources.tables import read_table
 from kiln.sources.workspace import job_dir, materialize, read_stored, run_dir
@@ -122,17 +122,20 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten movies that each user has not rated and is predicted to like best.
 
-    A first model, fitted on the earlier nine tenths of the ratings, is measured on
-    the last tenth; how much its personal terms count is kept for the model of all
-    ratings. Recommendations and quality are stored side by side.
+    A first model is fitted on the earlier nine tenths of the ratings. Half of the
+    others tell how much personal terms count, also in the model of all ratings that
+    recommends; the other half measure it. Recommendations and quality are stored
+    side by side.
     """
     rows = read_table(spark, data_dir, "movie_ratings")
     ratings = materialize(latest_ratings(rows), "latest-ratings")
     folder = run_dir(spark, "movie_recommendations")
     until = ratings.approxQuantile("rated_ts", [0.9], 0.001)[0]
     early, late = ratings.where(F.col("rated_ts") <= until), ratings.where(F.col("rated_ts") > until)
-    measured = fit_rating_model(early)
-    rating_errors(measured, late).write.parquet(f"{folder}/quality")
+    tuning = F.pmod(F.xxhash64("user_id", "movie_id"), F.lit(2)) == 0
+    measured = fit_rating_model(early, strength=1.0)
+    measured.strength = useful_strength(measured, late.where(tuning))
+    rating_errors(measured, late.where(~tuning)).write.parquet(f"{folder}/quality")
     measured.release()
     model = fit_rating_model(ratings, strength=measured.strength)
     titles = read_table(spark, data_dir, "movie_titles").select("movie_id", "title")

@@ -6,9 +6,11 @@ review_id occur and are dropped first).
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, NGram
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import HashingTF, IDF
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +28,7 @@ from kiln.functions.text import (
     polarity,
     strip_markup,
     tokens,
+    word_bigrams,
 )
 from kiln.functions.udfs import ascii_fold, chunk_text, unescape_html
 from kiln.operators import augment_text, text, vectors
@@ -236,31 +239,60 @@ def reviews_chunk_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunks.select("review_id", "c.chunk_index", "c.start", "c.chunk")
 
 
+def with_terms(corpus: DataFrame) -> DataFrame:
+    """Adds `terms`: the words of `text`, split on spaces, and its pairs of neighbouring words."""
+    words = F.split("text", " ")
+    return corpus.withColumn("terms", F.concat(words, word_bigrams(words)))
+
+
+def reviews_tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF weights of all words and word pairs of the balanced corpus; document frequencies of the train half are stored."""
+    corpus = materialize(with_terms(balanced_corpus(polarity_corpus(spark, data_dir))), "balanced-terms")
+    train = corpus.where("split = 'train'")
+    folder = run_dir(spark, "reviews_document_frequencies")
+    text.document_frequencies(train, "terms").write.parquet(folder)
+    features = text.tfidf(corpus, "review_id", "terms", spark.read.parquet(folder), train.count())
+    return corpus.select("review_id", "label", "split").join(features, "review_id")
+
+
+def text_classifiers() -> dict[str, Estimator]:
+    """Classifiers to choose from; of equally good ones the first."""
+    regression = lambda strength: LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=strength)
+    return {"bayes": NaiveBayes(labelCol="label", featuresCol="tf"), "regression": regression(0.01), "regular regression": regression(0.3)}
+
+
 def reviews_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word and bigram features, logistic regression trained on the train half, test half predicted.
+    """A classifier of words and word pairs, trained on the train half; the test half is predicted.
 
-    The fitted model and the test accuracy are written out.
+    Of several classifiers, the one that is right most often over five folds of the
+    train half is fitted to all of it. Model, fold accuracy and test accuracy are
+    written out.
     """
-    corpus = balanced_corpus(polarity_corpus(spark, data_dir)).withColumn("words", F.split("text", " "))
-    grams = NGram(n=2, inputCol="words", outputCol="bigrams")
-    feats = grams.transform(corpus)
-    feats = feats.withColumn("terms", F.concat("words", "bigrams"))
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18),
-            IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-            LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.01),
-        ]
-    )
-    model = pipeline.fit(feats.where("split = 'train'"))
-    scored = model.transform(feats.where("split = 'test'"))
+    corpus = with_terms(balanced_corpus(polarity_corpus(spark, data_dir))).withColumn("fold", F.floor(5 * uniform(SEED, "fold", F.col("review_id"))))
+    data = materialize(corpus.select("review_id", "label", "split", "terms", "fold"), "classifier-terms")
+    train = data.where("split = 'train'")
+    counts = HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18)
+    weights = IDF(inputCol="tf", outputCol="features")
+
+    def right(name: str, fold: int) -> int:
+        model = Pipeline(stages=[counts, weights, classifiers[name]]).fit(train.where(F.col("fold") != fold))
+        return model.transform(train.where(F.col("fold") == fold)).where(F.col("prediction") == F.col("label")).count()
+
+    classifiers = text_classifiers()
+    with ThreadPoolExecutor(4) as pool:
+        found = {name: [pool.submit(right, name, fold) for fold in range(5)] for name in classifiers}
+        hits = {name: sum(f.result() for f in each) for name, each in found.items()}
+    best = max(hits, key=hits.get)
+    model = Pipeline(stages=[counts, weights, classifiers[best]]).fit(train)
     prob = vector_to_array("probability").getItem(1)
-    out = scored.select(
-        "review_id", F.col("label").cast("int"), F.when(prob > 0.5, 1).otherwise(0).alias("predicted"), prob.alias("probability")
-    )
+    scored = model.transform(data.where("split = 'test'"))
+    out = scored.select("review_id", F.col("label").cast("int"), F.when(prob > 0.5, 1).otherwise(0).alias("predicted"), prob.alias("probability"))
     folder = run_dir(spark, "reviews_text_classifier")
     model.write().save(f"{folder}/model")
-    out.agg(F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("test_accuracy")).write.json(f"{folder}/metrics")
+    out.write.parquet(f"{folder}/predictions")
+    out = spark.read.parquet(f"{folder}/predictions")
+    accuracy = F.avg((F.col("label") == F.col("predicted")).cast("double")).alias("test_accuracy")
+    out.agg(F.lit(best).alias("classifier"), F.lit(hits[best] / max(1, train.count())).alias("fold_accuracy"), accuracy).write.json(f"{folder}/metrics")
     return out
 
 
@@ -315,6 +347,7 @@ def text_augment(spark: SparkSession, data_dir: str) -> DataFrame:
     t = review_tokens(spark, data_dir).where(F.col("overall").isNotNull()).withColumnRenamed("overall", "label")
     out = augment_text.augment(t, "review_id", "tokens", _synonyms(spark, data_dir), SEED)
     out = out.select("review_id", "variant", "technique", "label", F.array_join("tokens", " ").alias("text"))
+    out = materialize(out, "text_augment_variants")
     folder = run_dir(spark, "text_augment")
     out.select(F.concat_ws("\t", F.col("label").cast("string"), "text")).write.text(folder)
     return out

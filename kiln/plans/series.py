@@ -13,7 +13,7 @@ from kiln.functions.random import normal
 from kiln.operators import series
 from kiln.operators.splits import dec
 from kiln.sources.tables import read_table
-from kiln.sources.workspace import run_dir
+from kiln.sources.workspace import materialize, run_dir
 
 SEED = 42
 CHANNELS = ["x", "y", "z"]
@@ -104,6 +104,42 @@ def stock_lag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag_windows(s, "scaled").select("ticker", "start_date", F.col("lags").cast("array<double>"), "target", "target_date")
 
 
+def multi_lag_windows(spark: SparkSession, data_dir: str, lags: int = 5) -> DataFrame:
+    """Windows of `lags` scaled prices and the next one, cut within the training and within the test days."""
+    s = scaled_prices(spark, data_dir, keep_bounds=True)
+    part = Window.partitionBy("ticker", "split")
+    day = part.orderBy("trade_date")
+    ahead = lambda column, days: F.lead(column, days).over(day)
+    rows = s.select(
+        "ticker", "split", F.col("trade_date").alias("start_date"), "lo", "hi",
+        F.array(*(ahead("scaled", j) for j in range(lags))).alias("lags"),
+        ahead("scaled", lags).alias("target"), ahead("trade_date", lags).alias("target_date"), ahead("price", lags).alias("price"),
+        (F.row_number().over(day) - 1).alias("_i"), F.count("*").over(part).alias("_m"),
+    )
+    return rows.where(F.col("_i") < F.col("_m") - lags - 1).drop("_i", "_m")
+
+
+def stock_multi_lag_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five consecutive scaled prices as input and the next as target, per ticker and split."""
+    return multi_lag_windows(spark, data_dir).select("ticker", "split", "start_date", "lags", "target", "target_date")
+
+
+def stock_multi_lag_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each test day's mean price beside its forecast from the five days before, by least squares per ticker.
+
+    Train and test errors per ticker are stored with the forecasts.
+    """
+    windows = materialize(multi_lag_windows(spark, data_dir), "lag-windows")
+    model = series.least_squares(windows.where("split = 'train'"), "ticker", "lags", "target", n_inputs=5)
+    told = F.aggregate(F.zip_with("lags", "weights", lambda x, w: x * w), F.col("intercept"), lambda a, b: a + b)
+    scored = windows.join(model, "ticker", "left").withColumn("predicted", unscale(told, F.col("lo"), F.col("hi")))
+    folder = run_dir(spark, "stock_multi_lag_forecast")
+    scored.select("ticker", "split", "target_date", "price", "predicted").write.partitionBy("split").parquet(f"{folder}/forecasts")
+    stored = spark.read.parquet(f"{folder}/forecasts")
+    stored.groupBy("ticker", "split").agg(F.sqrt(F.avg((F.col("predicted") - F.col("price")) ** 2)).alias("rmse")).write.parquet(f"{folder}/errors")
+    return stored.where("split = 'test'").select("ticker", "target_date", "price", "predicted")
+
+
 def line_fit(pairs: DataFrame, by: str, x: str, y: str) -> DataFrame:
     """Least-squares slope and intercept per group; NULL with fewer than 2 pairs or constant x."""
     kept = pairs.where(F.col(x).isNotNull() & F.col(y).isNotNull())

@@ -27,7 +27,7 @@ def test_whole_files_in_a_chosen_encoding(spark):
         root = folder()
         store(spark, root, texts, encoding)
         found = {r.path: r.text for r in read_text_files(spark, root, encoding=encoding).collect()}
-        assert found == {k: v for k, v in texts.items() if k not in ("skip.md", "empty.txt")}
+        assert found == {k: v for k, v in texts.items() if k != "skip.md" and v.encode(encoding)}
 
 
 def test_index_follows_its_texts_and_doubles_nothing(spark):

@@ -1,3 +1,4 @@
+import math
 import unicodedata
 from collections import Counter
 
@@ -74,3 +75,24 @@ def test_balanced_corpus_laws(spark, sf001):
     n1 = corpus.where("label = 1").count()
     assert counts.get(0, 0) == n0
     assert abs(counts.get(1, 0) - min(n0, n1)) <= 4 * max(n0, 1) ** 0.5
+
+
+def test_tfidf_follows_from_the_corpus(spark, sf001):
+    rows = reviews.reviews_tfidf_features(spark, sf001).collect()
+    corpus = {r.review_id: r for r in reviews.balanced_corpus(reviews.polarity_corpus(spark, sf001)).collect()}
+    terms = {i: [*(w := r.text.split(" ")), *map(" ".join, zip(w, w[1:]))] for i, r in corpus.items()}
+    train = [i for i, r in corpus.items() if r.split == "train"]
+    df = Counter(t for i in train for t in set(terms[i]))
+    assert {r.review_id for r in rows} == set(corpus)
+    for r in rows:
+        assert (r.label, r.split) == (corpus[r.review_id].label, corpus[r.review_id].split)
+        counts = Counter(t for t in terms[r.review_id] if t in df)
+        assert [f.term for f in r.features] == sorted(counts, key=str.encode)
+        for f in r.features:
+            assert math.isclose(f.weight, counts[f.term] * math.log((len(train) + 1) / (df[f.term] + 1)), abs_tol=1e-12)
+
+
+def test_classifier_is_right_in_four_of_five_cases(spark, sf001):
+    scored = reviews.reviews_text_classifier(spark, sf001).collect()
+    assert all(r.predicted == (r.probability > 0.5) for r in scored)
+    assert sum(r.label == r.predicted for r in scored) >= 0.8 * len(scored)

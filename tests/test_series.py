@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 
 from kiln.plans import series
 from tests.oracle import assert_matches
@@ -65,3 +66,31 @@ def test_forecast_counts(spark, sf001):
     for r in out:
         assert r.n_train == counts[(r.ticker, "train")] - 2 and r.n_test == counts[(r.ticker, "test")] - 2
         assert r.rmse_train is not None and r.rmse_test is not None
+
+
+def test_several_lags(spark, sf001, odd):
+    """Windows against a loop over each part of a ticker's days; forecasts against least squares by NumPy."""
+    for data_dir in (sf001, odd):
+        prices = series.scaled_prices(spark, data_dir, keep_bounds=True).toPandas().sort_values(["ticker", "trade_date"])
+        wanted = {}
+        for (ticker, split), days in prices.groupby(["ticker", "split"]):
+            x, dates = days.scaled.to_numpy(), days.trade_date.to_list()
+            for i in range(max(0, len(days) - 6)):
+                wanted[ticker, dates[i]] = (split, x[i : i + 5], x[i + 5], dates[i + 5])
+        windows = series.stock_multi_lag_windows(spark, data_dir).collect()
+        assert len(windows) == len(wanted)
+        for r in windows:
+            split, lags, target, date = wanted[r.ticker, r.start_date]
+            assert (r.split, r.target_date) == (split, date)
+            assert np.allclose(np.array([*r.lags, r.target], float), [*lags, target], equal_nan=True)
+        found = series.stock_multi_lag_forecast(spark, data_dir).toPandas().set_index(["ticker", "target_date"])
+        assert len(found) == sum(w[0] == "test" for w in wanted.values())
+        for ticker, bounds in prices.groupby("ticker")[["lo", "hi"]].first().iterrows():
+            own = [w for (t, _), w in wanted.items() if t == ticker]
+            train = np.array([[*w[1], 1, w[2]] for w in own if w[0] == "train"], float).reshape(-1, 7)
+            train = train[~np.isnan(train).any(axis=1)]
+            weights = np.linalg.lstsq(train[:, :6], train[:, 6], rcond=None)[0] if len(train) else np.full(6, np.nan)
+            for w in own:
+                if w[0] == "test":
+                    told = bounds.lo + (np.append(w[1], 1) @ weights) * (bounds.hi - bounds.lo)
+                    assert np.isclose(float(found.predicted[ticker, w[3]]), told, rtol=1e-5, equal_nan=True)
