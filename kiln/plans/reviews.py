@@ -10,8 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
-from pyspark.ml.feature import HashingTF, IDF
-from pyspark.ml.feature import Word2Vec
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +34,7 @@ from kiln.operators import augment_text, text, vectors
 from kiln.operators.parallel import spread
 from kiln.operators.ranking import add_position
 from kiln.operators.splits import weighted_split
+from kiln.operators.word_vectors import skip_gram_vectors
 from kiln.sources.tables import read_table
 from kiln.sources.workspace import materialize, run_dir
 
@@ -257,33 +257,33 @@ def reviews_tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_classifiers() -> dict[str, Estimator]:
     """Classifiers to choose from; of equally good ones the first."""
-    regression = lambda strength: LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=strength)
-    return {"bayes": NaiveBayes(labelCol="label", featuresCol="tf"), "regression": regression(0.01), "regular regression": regression(0.3)}
+    bayes = lambda smoothing: NaiveBayes(labelCol="label", featuresCol="features", smoothing=smoothing)
+    regression = LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.001, standardization=False)
+    return {"bayes": bayes(0.001), "smooth bayes": bayes(0.1), "regression": regression}
 
 
 def reviews_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A classifier of words and word pairs, trained on the train half; the test half is predicted.
 
-    Of several classifiers, the one that is right most often over five folds of the
+    Of several classifiers, the one that is right most often over three folds of the
     train half is fitted to all of it. Model, fold accuracy and test accuracy are
     written out.
     """
-    corpus = with_terms(balanced_corpus(polarity_corpus(spark, data_dir))).withColumn("fold", F.floor(5 * uniform(SEED, "fold", F.col("review_id"))))
+    corpus = with_terms(balanced_corpus(polarity_corpus(spark, data_dir))).withColumn("fold", F.floor(3 * uniform(SEED, "fold", F.col("review_id"))))
     data = materialize(corpus.select("review_id", "label", "split", "terms", "fold"), "classifier-terms")
     train = data.where("split = 'train'")
-    counts = HashingTF(inputCol="terms", outputCol="tf", numFeatures=1 << 18)
-    weights = IDF(inputCol="tf", outputCol="features")
+    present = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << 18, binary=True)
 
     def right(name: str, fold: int) -> int:
-        model = Pipeline(stages=[counts, weights, classifiers[name]]).fit(train.where(F.col("fold") != fold))
+        model = Pipeline(stages=[present, classifiers[name]]).fit(train.where(F.col("fold") != fold))
         return model.transform(train.where(F.col("fold") == fold)).where(F.col("prediction") == F.col("label")).count()
 
     classifiers = text_classifiers()
     with ThreadPoolExecutor(4) as pool:
-        found = {name: [pool.submit(right, name, fold) for fold in range(5)] for name in classifiers}
+        found = {name: [pool.submit(right, name, fold) for fold in range(3)] for name in classifiers}
         hits = {name: sum(f.result() for f in each) for name, each in found.items()}
     best = max(hits, key=hits.get)
-    model = Pipeline(stages=[counts, weights, classifiers[best]]).fit(train)
+    model = Pipeline(stages=[present, classifiers[best]]).fit(train)
     prob = vector_to_array("probability").getItem(1)
     scored = model.transform(data.where("split = 'test'"))
     out = scored.select("review_id", F.col("label").cast("int"), F.when(prob > 0.5, 1).otherwise(0).alias("predicted"), prob.alias("probability"))
@@ -296,18 +296,10 @@ def reviews_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def reviews_word_vectors(spark: SparkSession, data_dir: str, tasks: int = 8) -> DataFrame:
-    """50-dimensional skip-gram vectors (window 5) of every word seen at least 5 times.
-
-    Each task trains on its share of the reviews and the vectors are averaged.
-    Vectors differ from run to run, even with a seed: MLlib numbers words of
-    equal count as they arrive from the shuffle.
-    """
+def reviews_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50-dimensional skip-gram vectors (window 5) of every word seen at least 5 times; reruns agree."""
     t = review_tokens(spark, data_dir).where(F.size("tokens") > 0)
-    w2v = Word2Vec(vectorSize=50, windowSize=5, minCount=5, seed=SEED, inputCol="tokens", outputCol="v", maxIter=1, numPartitions=tasks)
-    model = w2v.fit(t)
-    vecs = model.getVectors()
-    return vecs.select("word", vector_to_array("vector", "float32").alias("vector"))
+    return skip_gram_vectors(t, "review_id", "tokens", seed=SEED)
 
 
 # Augmentation of review text.

@@ -2,9 +2,11 @@ import math
 import unicodedata
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from kiln.operators import text
+from kiln.operators.word_vectors import skip_gram_vectors
 from kiln.plans import reviews
 
 
@@ -96,3 +98,19 @@ def test_classifier_is_right_in_four_of_five_cases(spark, sf001):
     scored = reviews.reviews_text_classifier(spark, sf001).collect()
     assert all(r.predicted == (r.probability > 0.5) for r in scored)
     assert sum(r.label == r.predicted for r in scored) >= 0.8 * len(scored)
+
+
+def test_word_vectors_repeat_and_know_who_keeps_company(spark):
+    """Made-up texts on two topics: words of one topic lie closer to each other."""
+    rng = np.random.default_rng(11)
+    topics = [[f"{t}{i}" for i in range(12)] for t in ("sea", "sky")]
+    texts = [(i, rng.choice(topics[i % 2], 30).tolist() + ["common", f"rare{i % 150}"]) for i in range(600)]
+    table = spark.createDataFrame(texts, "id long, tokens array<string>")
+    first, again = (
+        {r.word: r.vector for r in skip_gram_vectors(table.repartition(n), "id", "tokens", epochs=6).collect()} for n in (2, 5)
+    )
+    assert first == again
+    assert set(first) == {w for w, n in Counter(w for _, t in texts for w in t).items() if n >= 5}
+    unit = {w: np.array(v) / np.linalg.norm(v) for w, v in first.items()}
+    near = [np.mean([unit[a] @ unit[b] for a in topics[0] for b in t if a != b]) for t in topics]
+    assert near[0] > near[1] + 0.3
