@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kiln.operators import images, metrics, neighbours, softmax_head, vectors
+from kiln.operators import images, metrics, neighbour_map, neighbours, softmax_head, vectors
 from kiln.operators.splits import weighted_split
 from kiln.sources.tables import read_table
 from kiln.sources.workspace import materialize, run_dir
@@ -166,6 +166,13 @@ def neighbour_affinities(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.neighbour_affinities(near, n, perplexity=30.0)
 
 
+def embedding_tsne_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on a map that keeps near neighbours near; it starts from the two leading principal components."""
+    start = vectors.project_2d(_embeddings(spark, data_dir).where(F.col("embedding").isNotNull()), "vec_id", "embedding")
+    placed = neighbour_map.map_neighbours(neighbour_affinities(spark, data_dir), start.withColumnRenamed("vec_id", "id"))
+    return placed.withColumnRenamed("id", "vec_id")
+
+
 def landmark_embed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector at the plain mean position of its 5 nearest landmarks (vec_id divisible by 10)."""
     v = _vectors(spark, data_dir)

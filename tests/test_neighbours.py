@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from kiln.operators import neighbours, softmax_head
+from kiln.operators import neighbour_map, neighbours, softmax_head
 from kiln.plans import embeddings
 
 
@@ -57,3 +57,21 @@ def test_softmax_head_learns_and_its_loss_never_rises(spark):
     assert all(b <= a + 1e-12 for a, b in zip(losses, losses[1:])) and epochs[-1].accuracy > 0.9
     valid = data.where("split = 'valid'").select("label", softmax_head.predict(epochs[-1], data.vec).alias("p")).collect()
     assert sum(r.label == r.p for r in valid) / len(valid) == pytest.approx(epochs[-1].accuracy)
+
+
+def test_map_keeps_neighbours_near_and_repeats(spark, sf001):
+    """The divergence between affinities and map falls well below that of a map with all points in one place."""
+    first = embeddings.embedding_tsne_map(spark, sf001).toPandas().set_index("vec_id").sort_index()
+    edges = embeddings.neighbour_affinities(spark, sf001).toPandas()
+    place, n = first[["x", "y"]].to_numpy(), len(first)
+    assert np.isfinite(place).all()
+    close = 1 / (1 + ((place[:, None] - place[None]) ** 2).sum(axis=2))
+    np.fill_diagonal(close, 0)
+    at = {v: i for i, v in enumerate(first.index)}
+    q = close[edges.src.map(at), edges.dst.map(at)] / close.sum()
+    divergence = (edges.p * np.log(edges.p / q)).sum()
+    assert divergence <= (edges.p * np.log(edges.p * n * (n - 1))).sum() - 0.4
+    start = spark.createDataFrame(first.reset_index().rename(columns={"vec_id": "id"}))
+    some = spark.createDataFrame(edges)
+    one, two = (neighbour_map.map_neighbours(some.repartition(k), start, steps=3).toPandas().sort_values("id", ignore_index=True) for k in (2, 5))
+    assert one.equals(two)
