@@ -5,7 +5,7 @@ written as Parquet and read again, so a lost executor costs at most one stage.
 
 Each row is a document of its own, also without a doc_id or with one that other
 rows have; of equal rows, one is kept. The first stage numbers the rows, and the
-next two tell them apart by that number. Null texts count as empty, an empty
+next three tell them apart by that number. Null texts count as empty, an empty
 table passes through all stages, and columns other than those of `documents` are
 dropped by the first stage.
 """
@@ -22,6 +22,8 @@ from kiln.sources.tables import read_table
 from kiln.sources.workspace import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
+#: Names under which operators take the row number for the document's id, and back.
+BY_ROW, BY_ID = {"doc_id": "id", "row": "doc_id"}, {"doc_id": "row", "id": "doc_id"}
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,16 +44,15 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, their texts without passages of 200 bytes and more that occur elsewhere too."""
-    by_row = docs.withColumnsRenamed({"doc_id": "id", "row": "doc_id"})
-    cut = suffix_dedup.remove_repeats(by_row, as_text=True).drop("doc_id").withColumnRenamed("id", "doc_id")
-    return cut.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).select(COLUMNS)
+    cut = suffix_dedup.remove_repeats(docs.withColumnsRenamed(BY_ROW), as_text=True).withColumnsRenamed(BY_ID)
+    return cut.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).select(*COLUMNS, "row")
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in as many copies as the mix of their sources takes; none where it takes no copy."""
-    sized = docs.select(*COLUMNS, source_mixing.n_words(F.col("text")).alias("size"))
+    sized = docs.withColumnsRenamed(BY_ROW).withColumn("size", source_mixing.n_words(F.col("text")))
     mix = queries.fit_source_mix(materialize(sized.select("doc_id", "source", "size"), "mixing-sizes"))
-    copied = source_mixing.with_copies(sized, mix).where("copies > 0")
+    copied = source_mixing.with_copies(sized, mix).where("copies > 0").withColumnsRenamed(BY_ID)
     return copied.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(COLUMNS)
 
 
