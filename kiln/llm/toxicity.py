@@ -6,8 +6,9 @@ factor vectors, so that two words can say together what neither says alone
 (an insult next to the mention of a group).
 
 The model is fitted on a bounded sample: at most `per_class` labelled rows of
-either label, picked by a hash of their ids. Only buckets that differ clearly
-between the labels of the sample take part, so that long texts don't add up noise.
+either label, picked by a hash of their ids. Buckets take part whose share of rows
+differs between the labels by more than chance: of all buckets, fewer than one is
+expected to pass without cause, so that long texts don't add up noise.
 
 Defined cases: null and empty texts have no terms and get the score of the
 intercept; labels that are null or given twice for a document count as rows of
@@ -27,6 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 18
+#: Chi-square, with one degree of freedom, that one of BUCKETS terms reaches by chance.
+CHANCE = 21.4
 _TERM = re.compile(r"\w+")
 
 
@@ -53,8 +56,8 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(z, -60, 60))))
 
 
-def _chosen(rows: list[np.ndarray], toxic: np.ndarray, least_chi2: float, most: int) -> np.ndarray:
-    """The buckets, up to `most`, whose share of rows differs most clearly between the labels."""
+def _telling(rows: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """The buckets whose share of rows differs between the labels by more than chance."""
     count = [np.bincount(np.concatenate([r for r, t in zip(rows, toxic, strict=True) if t == y] or [np.empty(0, np.int32)]), minlength=BUCKETS) for y in (1, 0)]
     n, n1 = len(toxic), toxic.sum()
     both = count[0] + count[1]
@@ -62,18 +65,17 @@ def _chosen(rows: list[np.ndarray], toxic: np.ndarray, least_chi2: float, most:
     spread = expected * (1 - n1 / n) * np.maximum(1 - both / n, 1e-9)
     with np.errstate(divide="ignore", invalid="ignore"):
         chi2 = np.where(both > 2, (count[0] - expected) ** 2 / spread, 0)
-    order = np.argsort(-chi2, kind="stable")[:most]
-    return order[chi2[order] > least_chi2]
+    return np.flatnonzero(chi2 > CHANCE)
 
 
-def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, rate: float, rank: int = 4, terms: int = 256, steps: int = 500, least_chi2: float = 30.0, seed: int = 7) -> FactorizationMachine:
+def fit_machine(rows: list[np.ndarray], toxic: np.ndarray, rate: float, rank: int = 4, steps: int = 500, seed: int = 7) -> FactorizationMachine:
     """Fit by gradient steps (Adam) on the logistic loss; rate: the share of toxic rows outside the sample."""
     column = np.full(BUCKETS, -1, np.int32)
     n, n1 = len(toxic), int(toxic.sum()) if len(toxic) else 0
     prior = float(np.log(rate / (1 - rate)))
     if not 0 < n1 < n:
         return FactorizationMachine(column, prior, np.zeros(0), np.zeros((0, rank)))
-    chosen = _chosen(rows, toxic, least_chi2, terms)
+    chosen = _telling(rows, toxic)
     column[chosen] = np.arange(len(chosen))
     x = np.zeros((n, len(chosen)), np.float32)
     for i, r in enumerate(rows):

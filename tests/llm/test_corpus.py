@@ -309,3 +309,28 @@ def test_pipeline_keeps_one_of_equal_documents(spark, tmp_path):
     assert left.count() == 5
     assert {(1, a), (None, c), (2, d)} < found
     assert not any(b in text for _, text in found)
+
+
+def run_pipeline(spark, folder, rows):
+    """Results of all stages, each stored and read again, for (doc_id, text, source)."""
+    docs = spark.createDataFrame([(i, t, "en", s, len(t)) for i, t, s in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    found, docs = {}, docs.repartition(3)
+    for name, stage in corpus_pipeline.STAGES:
+        stage(spark, docs, str(folder)).write.parquet(f"{folder}/{name}")
+        found[name] = docs = spark.read.parquet(f"{folder}/{name}")
+    return found
+
+
+def test_pipeline_mixes_rows_without_an_id_one_by_one(spark, tmp_path):
+    """Made-up texts of random words; in source b, which gets twice the share of a, half of the rows have no id."""
+    rng = np.random.default_rng(40)
+    text = lambda: " ".join("".join(rng.choice(list("abcdefghij"), 6)) for _ in range(25))
+    found = run_pipeline(spark, tmp_path, [(i if i % 4 != 1 else None, text(), "ab"[i % 2]) for i in range(1200)])
+    words = {r.source: r.n for r in found["source mix"].groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
+    assert words["a"] == pytest.approx(1200 * 25 / 3, rel=0.01) and words["b"] == pytest.approx(1200 * 25 * 2 / 3, rel=0.01)
+    assert found["packing"].count() > 0
+
+
+def test_pipeline_of_no_documents(spark, tmp_path):
+    assert run_pipeline(spark, tmp_path, [])["packing"].count() == 0
