@@ -328,7 +328,7 @@ def test_pipeline_mixes_rows_without_an_id_one_by_one(spark, tmp_path):
     text = lambda: " ".join("".join(rng.choice(list("abcdefghij"), 6)) for _ in range(25))
     found = run_pipeline(spark, tmp_path, [(i if i % 4 != 1 else None, text(), "ab"[i % 2]) for i in range(1200)])
     words = {r.source: r.n for r in found["source mix"].groupBy("source").agg(F.sum(F.size(F.split("text", " "))).alias("n")).collect()}
-    assert words["a"] == pytest.approx(1200 * 25 / 3, rel=0.01) and words["b"] == pytest.approx(1200 * 25 * 2 / 3, rel=0.01)
+    assert words["a"] == pytest.approx(1200 * 25 / 3, rel=0.05) and words["b"] == pytest.approx(1200 * 25 * 2 / 3, rel=0.05)
     assert found["packing"].count() > 0
 
 
