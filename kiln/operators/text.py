@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kiln.functions.random import uniform
 from kiln.functions.text import word_bigrams
 from kiln.operators.ranking import add_position
+from kiln.sources.workspace import materialize
 
 
 def token_counts(df: DataFrame, tokens: str) -> DataFrame:
@@ -27,21 +28,48 @@ def vocabulary(df: DataFrame, tokens: str, min_count: int = 5, max_size: int = 2
     return top.select("token", "count", (F.row_number().over(w) - 1 + first_id).cast("int").alias("token_id"))
 
 
-def encode_tokens(df: DataFrame, key: str, tokens: str, vocab: DataFrame, length: int, unknown: int = 1, pad: int = 0) -> DataFrame:
-    """(key, input_ids, attention_mask): the first `length` token ids, padded at the end.
+def token_ids(df: DataFrame, key: str, tokens: str, vocab: DataFrame, unknown: int = 1) -> DataFrame:
+    """(key, ids): the id of each token, in order.
 
     The vocabulary has at most max_size rows, so it is broadcast; the exploded
     rows are regrouped on the key the input is already partitioned by.
     """
-    head = df.select(key, F.posexplode(F.slice(F.col(tokens), 1, length)).alias("_pos", "token"))
+    head = df.select(key, F.posexplode(tokens).alias("_pos", "token"))
     ids = head.join(F.broadcast(vocab.select("token", "token_id")), "token", "left")
     per_row = ids.groupBy(key).agg(
         F.array_sort(F.collect_list(F.struct("_pos", F.coalesce("token_id", F.lit(unknown)).alias("id")))).alias("_ids")
     )
     full = df.select(key).join(per_row, key, "left")
-    got = F.coalesce(F.transform("_ids", lambda s: s["id"]), F.array().cast("array<int>"))
-    padded = F.concat(got, F.array_repeat(F.lit(pad), F.lit(length) - F.size(got))).cast("array<int>")
-    return full.select(key, padded.alias("input_ids"), F.transform(padded, lambda x: F.when(x != pad, 1).otherwise(0)).alias("attention_mask"))
+    return full.select(key, F.coalesce(F.transform("_ids", lambda s: s["id"]), F.array().cast("array<int>")).alias("ids"))
+
+
+def pad_ids(ids: Column, length: Column, pad: int = 0) -> list[Column]:
+    """input_ids, filled up to `length`, and attention_mask."""
+    padded = F.concat(ids, F.array_repeat(F.lit(pad), length - F.size(ids))).cast("array<int>")
+    return [padded.alias("input_ids"), F.transform(padded, lambda x: F.when(x != pad, 1).otherwise(0)).alias("attention_mask")]
+
+
+def encode_tokens(df: DataFrame, key: str, tokens: str, vocab: DataFrame, length: int, unknown: int = 1, pad: int = 0) -> DataFrame:
+    """(key, input_ids, attention_mask): the first `length` token ids, padded at the end."""
+    ids = token_ids(df.withColumn(tokens, F.slice(tokens, 1, length)), key, tokens, vocab, unknown)
+    return ids.select(key, *pad_ids(F.col("ids"), F.lit(length), pad))
+
+
+def padded_batches(df: DataFrame, key: str, tokens: str, vocab: DataFrame, batches: DataFrame) -> DataFrame:
+    """(key, batch_id, input_ids, attention_mask): all token ids, padded to the longest row of each batch (key, batch_id)."""
+    ids = materialize(token_ids(df, key, tokens, vocab).join(batches.select(key, "batch_id"), key), "batch-token-ids")
+    longest = ids.groupBy("batch_id").agg(F.max(F.size("ids")).alias("_longest"))
+    return ids.join(longest, "batch_id").select(key, "batch_id", *pad_ids(F.col("ids"), F.col("_longest")))
+
+
+def character_ngrams(words: DataFrame, shortest: int = 3, longest: int = 6, buckets: int = 2_000_000) -> DataFrame:
+    """(word, ngram, count, bucket): runs of characters of each `word` between the marks < and >."""
+    marked = F.concat(F.lit("<"), F.col("word"), F.lit(">"))
+    of_size = lambda n: F.transform(F.sequence(F.lit(1), F.length(marked) - n + 1), lambda i: F.substring(marked, i, n))
+    none = F.array().cast("array<string>")
+    grams = F.concat(*(F.when(F.length(marked) >= n, of_size(n)).otherwise(none) for n in range(shortest, longest + 1)))
+    counted = words.select("word", F.explode(grams).alias("ngram")).groupBy("word", "ngram").agg(F.count("*").cast("int").alias("count"))
+    return counted.withColumn("bucket", F.pmod(F.xxhash64("ngram"), F.lit(buckets)).cast("int"))
 
 
 def hashed_bigrams(df: DataFrame, key: str, tokens: str, buckets: int = 2_000_000) -> DataFrame:

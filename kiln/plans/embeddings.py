@@ -244,6 +244,14 @@ def dense_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors.tied_dense_forward(_embeddings(spark, data_dir), "vec_id", "embedding", 8, dense_weight)
 
 
+def dense_activations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 8-unit encoder's output for every vector under each activation function."""
+    rows = _embeddings(spark, data_dir).select("vec_id", vectors.dense_layer(F.col("embedding"), 8, dense_weight, "none").alias("sums"))
+    rows = materialize(rows, "dense-sums")
+    each = [F.struct(F.lit(name).alias("activation"), F.transform("sums", f).alias("hidden")) for name, f in vectors.ACTIVATIONS.items()]
+    return rows.select("vec_id", F.explode(F.array(*each)).alias("_a")).select("vec_id", "_a.*")
+
+
 def _make_dense_model():
     """Load the model once per Python worker: here the fixed tied encoder as NumPy matrices."""
     cache: dict[int, np.ndarray] = {}

@@ -185,6 +185,19 @@ def reviews_pad_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.encode_tokens(review_tokens(spark, data_dir), "review_id", "tokens", vocab, length=128)
 
 
+def reviews_padded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of all reviews in batches of 64, padded to the longest review of each batch."""
+    rows = review_tokens(spark, data_dir)
+    batches = shuffle_batches(rows.select("review_id"), "review_id", seed=SEED, epoch=0, drop_last=False)
+    return text.padded_batches(rows, "review_id", "tokens", build_vocabulary(spark, data_dir), batches)
+
+
+def reviews_char_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Character 3- to 6-grams of every word seen at least 5 times, with a bucket for each."""
+    words = text.token_counts(review_tokens(spark, data_dir), "tokens").where(F.col("count") >= 5)
+    return text.character_ngrams(words.select(F.col("token").alias("word")))
+
+
 def reviews_mlm_mask(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masked-language-model rows: [BOS] ids [EOS], about 15% of inner positions masked, labels set.
 

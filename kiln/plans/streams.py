@@ -28,6 +28,11 @@ def fraud_stream_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.rolling_fraud_stream(spark, data_dir, "fraud_requests.parquet", run_dir(spark, "fraud_stream_rolling"), model)
 
 
+def fraud_requests_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, new requests and rejected deliveries per hour and endpoint of the scoring service."""
+    return jobs.hourly_requests(spark, data_dir, "fraud_requests.parquet", run_dir(spark, "fraud_requests_hourly"))
+
+
 def event_value_rolling_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.rolling_event_stream(spark, data_dir, "events.parquet", run_dir(spark, "event_rolling"))
 

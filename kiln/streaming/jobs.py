@@ -53,6 +53,24 @@ def score_requests(requests: DataFrame, model) -> DataFrame:
     return scored.select("request_id", "received_at", "endpoint", vector_to_array("probability").getItem(1).alias("fraud"))
 
 
+def hourly_requests(spark: SparkSession, folder: str, glob: str, out: str) -> DataFrame:
+    """(hour, endpoint, deliveries, requests, rejected): deliveries in each UTC hour, those that were a request's first, and the malformed ones.
+
+    The stream keeps no state: it stores what the counts need of each delivery once,
+    restarts included. The counts are taken from the stored rows, so they are exact
+    however late or in whatever order deliveries come.
+    """
+    received = parse_requests(file_stream(spark, folder, glob, REQUEST_SCHEMA))
+    run_to_files(received.select("request_id", "received_at", "endpoint", F.col("reason").isNotNull().alias("rejected")), f"{out}/deliveries", f"{out}/checkpoints/deliveries")
+    stored = spark.read.parquet(f"{out}/deliveries")
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("received_at") / 3_600_000_000) * 3600).alias("hour")
+    deliveries = stored.groupBy(hour, "endpoint").agg(F.count("*").alias("deliveries"), F.lit(0).cast("long").alias("requests"), F.count_if("rejected").alias("rejected"))
+    first = stored.groupBy("request_id").agg(F.min(F.struct("received_at", "endpoint")).alias("first")).select("first.*")
+    requests = first.groupBy(hour, "endpoint").agg(F.lit(0).cast("long").alias("deliveries"), F.count("*").alias("requests"), F.lit(0).cast("long").alias("rejected"))
+    counts = ["deliveries", "requests", "rejected"]
+    return deliveries.unionByName(requests).groupBy("hour", "endpoint").agg(*(F.sum(c).alias(c) for c in counts))
+
+
 def score_stream(spark: SparkSession, folder: str, glob: str, out: str, model) -> tuple[DataFrame, DataFrame]:
     """Run the scoring stream into `out` (scores and quarantine); returns both sinks as tables."""
     stream = file_stream(spark, folder, glob, REQUEST_SCHEMA)

@@ -91,3 +91,23 @@ def test_mmr_and_probe(spark, sf001):
     assert len(probe) == 15 and sum(r.best for r in probe) == 1
     best = [r for r in probe if r.best][0]
     assert all(r.val_accuracy <= best.val_accuracy for r in probe)
+
+
+def test_activations_against_numpy(spark, odd):
+    """Every activation of the same sums, by its formula."""
+    exp = np.exp
+    formulas = {
+        "selu": lambda z: 1.0507009873554805 * np.where(z > 0, z, 1.6732632423543772 * (exp(z) - 1)),
+        "relu": lambda z: np.maximum(z, 0), "relu6": lambda z: np.clip(z, 0, 6), "sigmoid": lambda z: 1 / (1 + exp(-z)), "tanh": np.tanh,
+        "elu": lambda z: np.where(z > 0, z, exp(z) - 1), "lrelu": lambda z: np.where(z > 0, z, 0.01 * z), "swish": lambda z: z / (1 + exp(-z)), "none": lambda z: z,
+    }
+    rows = embeddings.dense_activations(spark, odd).collect()
+    given = {r.vec_id: r.embedding for r in spark.read.parquet(f"{odd}/embeddings.parquet").collect()}
+    assert len(rows) == 9 * len(given)
+    for r in rows:
+        x = given[r.vec_id]
+        if x is None:
+            assert r.hidden is None
+            continue
+        weights = (3 * np.arange(8)[:, None] + 7 * np.arange(len(x))) % 11 / 10 - 0.5
+        assert np.allclose(r.hidden, formulas[r.activation](weights @ np.array(x, float)))

@@ -114,3 +114,30 @@ def test_word_vectors_repeat_and_know_who_keeps_company(spark):
     unit = {w: np.array(v) / np.linalg.norm(v) for w, v in first.items()}
     near = [np.mean([unit[a] @ unit[b] for a in topics[0] for b in t if a != b]) for t in topics]
     assert near[0] > near[1] + 0.3
+
+
+def test_character_ngrams(spark, sf001):
+    rows = reviews.reviews_char_ngrams(spark, sf001).collect()
+    words = {r.token for r in text.token_counts(reviews.review_tokens(spark, sf001), "tokens").where("count >= 5").collect()}
+    want = {}
+    for w in words:
+        marked = f"<{w}>"
+        want[w] = Counter(marked[i : i + n] for n in range(3, 7) for i in range(len(marked) - n + 1))
+    assert {(r.word, r.ngram, r["count"]) for r in rows} == {(w, g, n) for w, grams in want.items() for g, n in grams.items()}
+    assert len({(r.ngram, r.bucket) for r in rows}) == len({r.ngram for r in rows}) and all(0 <= r.bucket < 2_000_000 for r in rows)
+    known = text.character_ngrams(spark.createDataFrame([("the",), ("a",)], "word string")).collect()
+    assert sorted((r.word, r.ngram) for r in known) == [("a", "<a>")] + [("the", g) for g in sorted(["<th", "the", "he>", "<the", "the>", "<the>"])]
+
+
+def test_batches_are_padded_to_their_longest_review(spark, odd):
+    rows = reviews.reviews_padded_batches(spark, odd).toPandas()
+    ids = {r.token: r.token_id for r in reviews.build_vocabulary(spark, odd).collect()}
+    tokens = {r.review_id: r.tokens or [] for r in reviews.review_tokens(spark, odd).collect()}
+    assert set(rows.review_id) == set(tokens) and rows.review_id.is_unique
+    for _, batch in rows.groupby("batch_id"):
+        longest = max(len(tokens[i]) for i in batch.review_id)
+        for r in batch.itertuples():
+            own = [ids.get(t, 1) for t in tokens[r.review_id]]
+            assert list(r.input_ids) == own + [0] * (longest - len(own))
+            assert list(r.attention_mask) == [1] * len(own) + [0] * (longest - len(own))
+    assert sorted(rows.groupby("batch_id").size())[1:] == [64] * (rows.batch_id.nunique() - 1)

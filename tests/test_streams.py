@@ -138,3 +138,17 @@ def test_request_validation(spark):
     df = spark.createDataFrame(rows, "request_id long, content_type string, body string")
     got = {r.request_id: r.reason is None for r in jobs.parse_requests(df).collect()}
     assert got == {1: True, 2: True, 3: False, 4: False, 5: False, 6: False, 7: False, 8: False, 9: False}
+
+
+def test_hourly_counts_are_exact_in_any_order_and_after_a_restart(spark, sf001):
+    src = _split_table(spark, sf001, "fraud_requests", 4, ["received_at", "request_id"])
+    live, out = tempfile.mkdtemp(prefix="kiln-stream-live-"), tempfile.mkdtemp(prefix="kiln-stream-out-")
+    for parts in ([3, 1], [2, 0]):  # later deliveries arrive first
+        _move_parts(spark, src, live, parts)
+        got = jobs.hourly_requests(spark, live, "*.parquet", out).collect()
+    rows = jobs.parse_requests(spark.read.parquet(f"{sf001}/fraud_requests.parquet")).select("request_id", "received_at", "endpoint", "reason").toPandas()
+    hour = rows.received_at.dt.floor("h")
+    first = rows.sort_values(["received_at", "endpoint"]).drop_duplicates("request_id").index
+    want = rows.assign(hour=hour, new=rows.index.isin(first), bad=rows.reason.notna()).groupby(["hour", "endpoint"])
+    want = {(h, e): (len(g), g.new.sum(), g.bad.sum()) for (h, e), g in want}
+    assert {(r.hour, r.endpoint): (r.deliveries, r.requests, r.rejected) for r in got} == want
