@@ -45,11 +45,6 @@ def normal(seed: int, salt: str, *keys: Column, mean: float = 0.0, sd: float = 1
     return F.lit(mean) + F.lit(sd) * z
 
 
-def poisson(seed: int, salt: str, *keys: Column, mean: float) -> Column:
-    """Poisson draw by inverting the CDF of a keyed uniform: the first k whose CDF exceeds u."""
-    return poisson_from_uniform(uniform(seed, salt, *keys), mean)
-
-
 def poisson_from_uniform(u: Column, mean: float) -> Column:
     """The Poisson(mean) value whose CDF interval holds the uniform u (give u as a column of its own)."""
     p = math.exp(-mean)

@@ -108,7 +108,7 @@ def best_match(
     )
     distinct = names.select(F.col(name).alias("name")).where(F.col("name").isNotNull()).distinct()
     probes = spread(distinct, "name").select("name", F.explode(length_band(F.length("name"), threshold)).alias("_len"))
-    joined = probes.join(F.broadcast(by_len), "_len", "inner")  # one row per distinct reference length
+    joined = probes.join(by_len, "_len", "inner")  # Spark broadcasts the reference names only where they are small
     scored = joined.select("name", F.explode(score_udf(threshold, True)(F.col("name"), F.col("_cands"))).alias("m"))
     key = F.struct((-F.col("m.similarity")).alias("s"), F.col("m.team").alias("t"), F.col("m.stadium").alias("st"))
     best = scored.groupBy("name").agg(F.min_by("m", key).alias("m"))

@@ -124,19 +124,6 @@ def threshold_sweep(df: DataFrame, label: str, prob: str, thresholds: Sequence[f
     return with_rates(counts)
 
 
-def rmse(df: DataFrame, pred: Column, truth: Column, by: Sequence[str] = ()) -> DataFrame:
-    err = F.sqrt(F.avg(F.pow(pred.cast("double") - truth.cast("double"), 2)))
-    aggs = [F.count(F.lit(1)).alias("n"), err.alias("rmse")]
-    return df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
-
-
-def class_distribution(df: DataFrame, label: str) -> DataFrame:
-    """Count and share of each label value."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())  # one row per label value
-    return counts.select(label, "count", (F.col("count") / total).alias("share"))
-
-
 def split_impurity(df: DataFrame, node: str, label: str) -> DataFrame:
     """Gini impurity and entropy (base 2) of a binary label per node."""
     agg = df.groupBy(node).agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label) == 1).alias("n_delayed"))

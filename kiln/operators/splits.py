@@ -89,27 +89,9 @@ def weighted_split(
     return out.withColumn("split", split).drop("_pos", "_n")
 
 
-def tail_split(df: DataFrame, by: Sequence[str], order: Sequence[str], test: float = 0.3) -> DataFrame:
-    """The last ceil(test*n) rows of each group, in `order`, are 'test', the rest 'train'.
-
-    Groups here are bounded sequences (a ticker's trading days, a series' steps),
-    so a window per group is the direct plan.
-    """
-    w = Window.partitionBy(*by)
-    pos = F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1
-    n = F.count(F.lit(1)).over(w)
-    n_train = n - F.ceil(dec(test) * n).cast("long")
-    return df.withColumn("split", F.when(pos < n_train, "train").otherwise("test"))
-
-
 def bootstrap_bags(df: DataFrame, key: str, n_bags: int, frac: float, seed: int = 42) -> DataFrame:
     """Poisson(frac) copies of every row in each of n_bags bags; rows drawn 0 times are absent."""
     bags = df.select(key, F.explode(F.sequence(F.lit(0), F.lit(n_bags - 1))).alias("bag"))
     drawn = bags.withColumn("_u", uniform(seed, "bootstrap", F.col("bag"), F.col(key)))
     copies = poisson_from_uniform(F.col("_u"), mean=frac)
     return drawn.select(F.col("bag").cast("int"), key, copies.alias("copies")).where(F.col("copies") > 0)
-
-
-def bernoulli_keep(df: DataFrame, key: str, prob: Column, seed: int, salt: str) -> DataFrame:
-    """Keep each row with probability `prob`, decided by a keyed draw."""
-    return df.where(uniform(seed, salt, F.col(key)) < prob)
