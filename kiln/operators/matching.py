@@ -77,6 +77,10 @@ def _best(scored: list[dict]) -> list[dict]:
     return [best]
 
 
+#: A reference side of more rows isn't broadcast.
+BROADCAST_ROWS = 100_000
+
+
 def score_udf(threshold: float, best_only: bool):
     @F.pandas_udf(T.ArrayType(SCORED))
     def run(names: pd.Series, cands: pd.Series) -> pd.Series:
@@ -108,7 +112,9 @@ def best_match(
     )
     distinct = names.select(F.col(name).alias("name")).where(F.col("name").isNotNull()).distinct()
     probes = spread(distinct, "name").select("name", F.explode(length_band(F.length("name"), threshold)).alias("_len"))
-    joined = probes.join(by_len, "_len", "inner")  # Spark broadcasts the reference names only where they are small
+    # broadcast while small, so that scoring stays spread over all tasks
+    small = ref.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    joined = probes.join(F.broadcast(by_len) if small else by_len, "_len", "inner")
     scored = joined.select("name", F.explode(score_udf(threshold, True)(F.col("name"), F.col("_cands"))).alias("m"))
     key = F.struct((-F.col("m.similarity")).alias("s"), F.col("m.team").alias("t"), F.col("m.stadium").alias("st"))
     best = scored.groupBy("name").agg(F.min_by("m", key).alias("m"))
