@@ -62,6 +62,24 @@ def test_filters_against_loops():
     assert res["max_pool"][0, 1, 2] == img[0, 2:4, 4:6].max()
 
 
+def test_resized_images_leave_a_task_in_small_batches(spark, monkeypatch):
+    """Batches follow the size of the resized images, not that of the given ones."""
+    seen = []
+    rows = spark.createDataFrame([(i, [i % 256] * 12) for i in range(40)], "id long, pixels array<int>")
+
+    def run_here(df, fn, schema):
+        seen.extend(len(part) for part in fn(iter([df.toPandas()])))
+        return df
+
+    with monkeypatch.context() as m:
+        m.setattr(type(rows), "mapInPandas", run_here)
+        m.setattr(images, "RESIZED_BATCH_BYTES", 10 * 3 * 16 * 16)
+        images.resize_images(rows, "id", "pixels", 2, 2, 16)
+    assert seen == [10] * 4
+    out = images.resize_images(rows, "id", "pixels", 2, 2, 16).collect()
+    assert {r.id: r.pixels for r in out} == {i: bytes([i % 256]) * (3 * 16 * 16) for i in range(40)}
+
+
 def test_affinities_laws(spark, sf001):
     p = embeddings.neighbour_affinities(spark, sf001)
     assert abs(p.agg(F.sum("p")).first()[0] - 1.0) < 1e-9
