@@ -14,11 +14,13 @@ LINE_BREAK = r"\r?\n"
 
 def file_lines(files: DataFrame) -> DataFrame:
     """(file_name, movie_id, line_no, line) for every non-empty line after the header."""
-    lines = files.select(
+    # the header is read before lines are dealt out, so that a file's content isn't searched again for every line
+    read = files.select(
         "file_name",
-        F.posexplode(F.split(F.col("content"), LINE_BREAK)).alias("line_no", "line"),
         F.regexp_extract(F.col("content"), r"^\s*(\d+)\s*:", 1).alias("_header_id"),
+        F.split(F.col("content"), LINE_BREAK).alias("_lines"),
     )
+    lines = read.select("file_name", "_header_id", F.posexplode("_lines").alias("line_no", "line"))
     body = lines.where((F.col("line_no") > 0) & (F.length("line") > 0))
     return body.select(
         "file_name",

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from kiln.operators.recommend import fit_rating_model, predict_ratings
 from kiln.plans import ratings
+from kiln.sources.rating_files import file_lines
 from tests.oracle import assert_matches
 
 CASES = [
@@ -25,6 +26,15 @@ def test_against_reference_sql(spark, sf001, odd):
             assert_matches(getattr(ratings, name)(spark, data_dir), data_dir, sql)
 
 
+def test_content_of_a_file_is_not_carried_to_each_of_its_lines(spark):
+    """Made-up file. Otherwise time grows with the square of a file's length."""
+    files = spark.createDataFrame([("a.txt", "7:\n1,4,2003-03-08\n2,5,2004-01-02")], "file_name string, content string")
+    lines = file_lines(files)
+    plan = lines._jdf.queryExecution().optimizedPlan().toString()
+    assert [x for x in plan.splitlines() if "Generate" in x] and not any("content" in x for x in plan.splitlines() if "Generate" in x)
+    assert [(r.movie_id, r.line_no, r.line) for r in lines.collect()] == [(7, 1, "1,4,2003-03-08"), (7, 2, "2,5,2004-01-02")]
+
+
 def test_ingest_is_idempotent(spark, sf001):
     first = ratings.netflix_ingest(spark, sf001).count()
     again = ratings.netflix_ingest(spark, sf001).count()
