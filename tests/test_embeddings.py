@@ -129,3 +129,29 @@ def test_activations_against_numpy(spark, odd):
             continue
         weights = (3 * np.arange(8)[:, None] + 7 * np.arange(len(x))) % 11 / 10 - 0.5
         assert np.allclose(r.hidden, formulas[r.activation](weights @ np.array(x, float)))
+
+
+def test_nearest_vectors_with_copies_and_zeros_in_small_blocks(spark):
+    """Made-up vectors: many equal distances, and vectors without a direction, which come last by cosine."""
+    rng = np.random.default_rng(5)
+    x = np.vstack([np.repeat(rng.normal(size=(6, 5)), 30, axis=0), rng.integers(0, 3, (100, 5)), np.zeros((4, 5))])
+    table = spark.createDataFrame([(7 * i, v.tolist()) for i, v in enumerate(x)], "id long, vec array<double>")
+    found = vectors.knn(table, table, k=8, metrics=("l2", "l1", "cosine"), block_rows=90).toPandas()
+    off = x[:, None] - x[None]
+    norms = np.linalg.norm(x, axis=1)
+    with np.errstate(invalid="ignore"):
+        true = {"l2": np.sqrt((off**2).sum(axis=2)), "l1": np.abs(off).sum(axis=2), "cosine": 1 - (x @ x.T) / np.outer(norms, norms)}
+    for metric, far in true.items():
+        np.fill_diagonal(far, np.inf)
+        got = found[found.metric == metric].sort_values(["query_id", "rank"])
+        assert len(got) == 8 * len(x) and (got.query_id != got.neighbour_id).all()
+        order = np.lexsort((np.broadcast_to(np.arange(len(x)), far.shape), np.nan_to_num(far, nan=1e9, posinf=np.inf).round(9)), axis=1)[:, :8]
+        assert np.allclose(got.distance.astype(float).to_numpy().reshape(-1, 8), np.take_along_axis(far, order, 1), atol=1e-9, equal_nan=True)
+        if metric != "cosine":  # there, equal distances can differ by rounding
+            assert (got.neighbour_id.to_numpy().reshape(-1, 8) == 7 * order).all()
+
+
+def test_vectors_are_sent_to_few_blocks():
+    """Six times the vectors must not need many times more copies of each."""
+    small, large = (sum(vectors.block_counts(n, n, 20, 64, 12, vectors.BLOCK_BYTES // 512)) for n in (200_000, 1_200_000))
+    assert small <= 30 and large <= 1.5 * small
