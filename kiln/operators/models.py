@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURES = "features"
+ROWS_PER_PART = 250_000
 
 
 def with_missing_as(df: DataFrame, columns: Sequence[str], fill: float = -1.0) -> DataFrame:
@@ -49,9 +50,18 @@ def classifier(kind: str, label: str, max_depth: int = 5, rounds: int = 20, seed
     return est
 
 
+def in_few_parts(train: DataFrame) -> DataFrame:
+    """The same rows in no more parts than keep every slot busy, or one for ROWS_PER_PART rows.
+
+    Each level of each tree runs a task for every part and reports on it to the
+    driver, so many small parts cost far more than the rows in them.
+    """
+    return train.coalesce(max(train.sparkSession.sparkContext.defaultParallelism, -(-train.count() // ROWS_PER_PART)))
+
+
 def fit_pipeline(train: DataFrame, features: Sequence[str], estimator) -> PipelineModel:
     assembler = VectorAssembler(inputCols=list(features), outputCol=FEATURES, handleInvalid="keep")
-    return Pipeline(stages=[assembler, estimator]).fit(train)
+    return Pipeline(stages=[assembler, estimator]).fit(in_few_parts(train))
 
 
 def fit_boosted_regressor(train: DataFrame, features: Sequence[str], label: str, rounds: int, max_depth: int = 5, seed: int = 42) -> PipelineModel:

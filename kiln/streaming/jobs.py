@@ -27,7 +27,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     V1..V28 and Amount (exact case) each hold a finite number or numeric text.
     """
     schema = "struct<" + ", ".join(f"`{k}`: string" for k in BODY_KEYS) + ">"
-    parsed = requests.withColumn("_b", F.from_json(F.col("body"), schema))
+    # a generator of one row: a filter on its values can't be moved before it, where it would parse the body once for each of them
+    parsed = requests.select("*", F.explode(F.array(F.from_json(F.col("body"), schema))).alias("_b"))
     is_object = F.json_object_keys(F.col("body")).isNotNull()
     values = {f: F.col(f"_b.{k}").try_cast("double") for k, f in zip(BODY_KEYS, FEATURE_NAMES)}
     out = parsed.withColumns(values)

@@ -1,5 +1,8 @@
+from pyspark.ml import Estimator
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
+from kiln.operators import models
 from kiln.plans import fraud
 from kiln.sources import registry
 
@@ -32,3 +35,18 @@ def test_location_lookup_laws(spark, sf001):
     assert sorted(a.collect()) == sorted(b.collect())
     cities = spark.read.parquet(f"{sf001}/cities.parquet")
     assert a.join(cities, ["location_id", "city", "latitude", "longitude"], "left_anti").count() == 0
+
+
+class PartCounter(Estimator):
+    """Learns only in how many parts its rows lie."""
+
+    def _fit(self, dataset):
+        self.parts, self.rows = dataset.rdd.getNumPartitions(), dataset.count()
+        return SQLTransformer(statement="SELECT * FROM __THIS__")
+
+
+def test_models_are_trained_on_few_parts(spark):
+    counter = PartCounter()
+    models.fit_pipeline(spark.range(0, 1000, 1, 300), ["id"], counter)
+    assert counter.rows == 1000
+    assert counter.parts <= spark.sparkContext.defaultParallelism
