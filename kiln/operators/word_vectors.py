@@ -21,13 +21,17 @@ from kiln.operators.text import token_counts
 
 TEXTS_PER_PART = 50_000
 NEGATIVES, DRAWN = 5, 16
+#: Longer vectors are cut back to this length, so that they stay finite: on long texts of few words they would grow without end.
+LONGEST = 1e6
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    """Adds each change to its row; rows may repeat."""
+    """Adds each change to its row and keeps rows within LONGEST; rows may repeat."""
     order = np.argsort(rows, kind="stable")
     first = np.flatnonzero(np.diff(rows[order], prepend=-1))
-    table[rows[order[first]]] += np.add.reduceat(changes[order], first)
+    moved = table[rows[order[first]]] + np.add.reduceat(changes[order], first)
+    length = np.sqrt(np.einsum("nd,nd->n", moved, moved))
+    table[rows[order[first]]] = moved * (LONGEST / np.maximum(length, LONGEST))[:, None]
 
 
 def _pull(scores: np.ndarray, wanted: int) -> np.ndarray:
@@ -81,7 +85,8 @@ def skip_gram_vectors(
             yield pd.DataFrame({"id": seen, "part": part, "n": trained[seen], "vector": list(words[seen].astype(float))})
 
     dealt = texts.select(F.pmod(F.xxhash64(key), F.lit(parts)).alias("part"), key, F.col(tokens).alias("tokens"))
-    ordered = dealt.repartition(parts, "part").sortWithinPartitions("part", key, "tokens").select("part", "tokens")
+    # by number, not by hash: each part gets a task of its own
+    ordered = dealt.repartitionById(parts, F.col("part").cast("int")).sortWithinPartitions("part", key, "tokens").select("part", "tokens")
     found = ordered.mapInPandas(train, "id long, part long, n long, vector array<double>")
     each = found.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("part", "n", "vector"))).alias("each"))
     weighted = F.aggregate(

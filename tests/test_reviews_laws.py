@@ -116,6 +116,15 @@ def test_word_vectors_repeat_and_know_who_keeps_company(spark):
     assert near[0] > near[1] + 0.3
 
 
+def test_word_vectors_stay_finite_on_long_texts_of_few_words(spark):
+    """Made-up texts in which each word comes back hundreds of times."""
+    rng = np.random.default_rng(5)
+    texts = [(i, [f"w{w}" for w in rng.integers(0, 40, 4000)]) for i in range(60)]
+    rows = skip_gram_vectors(spark.createDataFrame(texts, "id long, tokens array<string>"), "id", "tokens").collect()
+    assert len(rows) == 40
+    assert all(np.isfinite(r.vector).all() and np.any(r.vector) for r in rows)
+
+
 def test_character_ngrams(spark, sf001):
     rows = reviews.reviews_char_ngrams(spark, sf001).collect()
     words = {r.token for r in text.token_counts(reviews.review_tokens(spark, sf001), "tokens").where("count >= 5").collect()}
