@@ -135,10 +135,12 @@ def random_delete(df: DataFrame, keys: Sequence[str], tokens: str, seed: int, p:
     """Keep each token when its draw is above p; one-token rows stay whole; never empty a non-empty row."""
     key_cols = [F.col(k) for k in keys]
     toks = F.col(tokens)
-    kept = F.filter(toks, lambda t, i: uniform(seed, salt, *key_cols, i) > p)
+    kept = F.col("_kept")
     fallback = F.array(F.element_at(toks, (F.floor(uniform(seed, salt + "/keep", *key_cols) * F.size(toks)) + 1).cast("int")))
     out = F.when(F.size(toks) <= 1, toks).when(F.size(kept) == 0, fallback).otherwise(kept)
-    return df.withColumn(tokens, out)
+    # a draw for every token: few bytes, but much work
+    drawn = spread(df, *keys).withColumn("_kept", F.filter(toks, lambda t, i: uniform(seed, salt, *key_cols, i) > p))
+    return drawn.withColumn(tokens, out).drop("_kept")
 
 
 TECHNIQUES = ["synonym_replace", "random_insert", "random_swap", "random_delete"]

@@ -5,7 +5,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from kiln.operators import text
+from kiln.operators import augment_text, text
 from kiln.operators.word_vectors import skip_gram_vectors
 from kiln.plans import reviews
 
@@ -125,6 +125,11 @@ def test_word_vectors_stay_finite_on_long_texts_of_few_words(spark):
     assert all(np.isfinite(r.vector).all() and np.any(r.vector) for r in rows)
 
 
+def test_words_are_deleted_in_all_slots(spark):
+    few = spark.createDataFrame([(i, ["a", "b", "c"]) for i in range(50)], "id long, tokens array<string>").coalesce(1)
+    assert augment_text.random_delete(few, ["id"], "tokens", seed=1).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_character_ngrams(spark, sf001):
     rows = reviews.reviews_char_ngrams(spark, sf001).collect()
     words = {r.token for r in text.token_counts(reviews.review_tokens(spark, sf001), "tokens").where("count >= 5").collect()}
