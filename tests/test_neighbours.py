@@ -75,3 +75,32 @@ def test_map_keeps_neighbours_near_and_repeats(spark, sf001):
     some = spark.createDataFrame(edges)
     one, two = (neighbour_map.map_neighbours(some.repartition(k), start, steps=3).toPandas().sort_values("id", ignore_index=True) for k in (2, 5))
     assert one.equals(two)
+
+
+def test_a_step_of_the_map_is_the_same_however_edges_are_dealt(spark, monkeypatch):
+    """One step over many cells against the formula, on made-up points with a repeated id and one without edges."""
+    rng = np.random.default_rng(3)
+    ids = np.append(np.arange(60) * 11, 0)
+    at = rng.normal(size=(61, 2))
+    at = (at - at.mean(axis=0)) / at.std(axis=0)
+    pairs = {(int(a), int(b)) for a, b in rng.choice(ids[:59], (300, 2)) if a != b}
+    pairs = sorted(pairs | {(b, a) for a, b in pairs})
+    start = spark.createDataFrame([(int(i), *map(float, p)) for i, p in zip(ids, at, strict=True)], "id long, x double, y double")
+    edges = spark.createDataFrame([(a, b, 1 / len(pairs)) for a, b in pairs], "src long, dst long, p double")
+    maps = []
+    for most, blocks in ((10**6, 1), (len(pairs) / 16, 4)):
+        monkeypatch.setattr(neighbour_map, "EDGES_PER_CELL", most)
+        assert neighbour_map.block_count(len(pairs), 8) == blocks
+        maps.append(neighbour_map.map_neighbours(edges, start, steps=1).toPandas().sort_values(["id", "x"], ignore_index=True))
+    assert maps[0].equals(maps[1])
+    off = at[:, None] - at[None]
+    close = 1 / (1 + (off**2).sum(axis=2))
+    strength = close * np.array([[(int(a), int(b)) in set(pairs) for b in ids] for a in ids]) / len(pairs)
+    strength = np.stack([strength[ids == i].sum(axis=0) for i in ids]), np.stack([(strength[:, :, None] * off)[ids == i].sum(axis=(0, 1)) for i in ids])
+    push = ((close**2)[:, :, None] * off).sum(axis=1) / (close.sum() - len(at))
+    pull = strength[0].sum(axis=1, keepdims=True)
+    moved = at - np.divide(strength[1] - push, pull, out=np.zeros_like(at), where=pull > 0)
+    order = np.lexsort((moved[:, 0], ids))
+    # points push each other by the middles of their squares, so that part is near the formula only
+    assert np.abs(maps[0][["x", "y"]].to_numpy() - moved[order]).max() < 0.05
+    assert (maps[0]["id"] == ids[order]).all()
