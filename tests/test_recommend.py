@@ -1,6 +1,7 @@
 """Recommendations for every user against all pairs, on made-up ratings."""
 
 import numpy as np
+import pandas as pd
 
 from kiln.operators import recommend
 from kiln.plans import ratings
@@ -31,6 +32,26 @@ def test_best_of_all_pairs_without_the_users_own(spark, monkeypatch):
     assert errors.n == len(pairs) and errors.rmse < errors.rmse_mean
 
 
+def test_items_out_of_everyones_reach_are_not_scored(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "ITEMS_AT_ONCE", 16)
+    rng = np.random.default_rng(8)
+    # biases far apart, traits small: only few items can be among anyone's best
+    items = [(i, i, float(b), t.tolist()) for i, (b, t) in enumerate(zip(rng.integers(0, 300, 3000) / 100, rng.normal(size=(3000, 4)) / 50, strict=True))]
+    users = [(u, float(rng.normal()), rng.normal(size=4).tolist(), rng.choice(3000, u % 7, replace=False).tolist()) for u in range(600)]
+    items = spark.createDataFrame(items, "_i long, _item int, _bi double, _trait array<float>")
+    users = spark.createDataFrame(users, "_u long, _bu double, _taste array<float>, _own_items array<int>")
+    near = recommend.within_reach(items, users, k=5).toPandas()
+    assert 5 <= len(near) < 600
+    users, items = users.toPandas(), items.toPandas()
+    users["_own_items"] = users["_own_items"].map(lambda own: np.array(own, int))
+    few, every = (pd.concat(recommend._best_of_block(users, some, 5)).sort_values(["_u", "_score", "_i"], ascending=[True, False, True]) for some in (near, items))
+    scores = np.stack(users["_taste"]) @ np.stack(items["_trait"]).T + items["_bi"].to_numpy() + users["_bu"].to_numpy()[:, None]
+    for u, own in enumerate(users["_own_items"]):
+        scores[u, own] = -np.inf
+    wanted = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert (few["_i"].to_numpy().reshape(-1, 5) == wanted).all() and (every["_i"].to_numpy().reshape(-1, 5) == wanted).all()
+
+
 def test_recommendations_of_all_users(spark, sf001):
     found = ratings.movie_recommendations(spark, sf001).toPandas()
     rows = spark.read.parquet(f"{sf001}/movie_ratings.parquet").toPandas()
