@@ -19,18 +19,16 @@ from kiln.sources.registry import add_entry, latest_entry
 @F.pandas_udf(T.ArrayType(T.FloatType()))
 def word_sign_embedding(texts: pd.Series) -> pd.Series:
     """64 numbers: each word adds 1 or -1 to each by the bits of its hash; the sum is scaled to length 1."""
-    signs: dict[str, np.ndarray] = {}
-
-    def embed(text: str) -> np.ndarray:
-        total = np.zeros(64, np.float32)
-        for word in text.lower().split():
-            if word not in signs:
-                bits = np.frombuffer(blake2b(word.encode(), digest_size=8).digest(), np.uint8)
-                signs[word] = 2 * np.unpackbits(bits).astype(np.float32) - 1
-            total += signs[word]
+    number: dict[str, int] = {}
+    coded = [None if t is None else np.array([number.setdefault(word, len(number)) for word in t.lower().split()], int) for t in texts]
+    hashes = b"".join(blake2b(word.encode(), digest_size=8).digest() for word in number)
+    signs = 2 * np.unpackbits(np.frombuffer(hashes, np.uint8).reshape(-1, 8), axis=1).astype(np.float32) - 1
+
+    def embed(words: np.ndarray) -> np.ndarray:
+        total = signs[words].sum(axis=0)
         return total / max(np.linalg.norm(total), 1e-9)
 
-    return texts.map(lambda t: None if t is None else embed(t))
+    return pd.Series([None if words is None else embed(words) for words in coded], dtype=object)
 
 
 def build_text_index(texts: DataFrame, folder: str, embed: Callable[[Column], Column] = word_sign_embedding, size: int = 500) -> DataFrame:

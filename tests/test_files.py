@@ -2,10 +2,16 @@
 
 import os
 import tempfile
+import time
+from hashlib import blake2b
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from kiln.functions.udfs import chunk_with_offsets
+from kiln.operators import text_index
 from kiln.operators.image_folders import byte_values, read_image_folder, write_split_folders
 from kiln.operators.text_index import build_text_index
 from kiln.sources.files import read_text_files, write_files
@@ -87,3 +93,16 @@ def test_labelled_image_folders(spark):
     counts = {(r.split, r.class_name): r.n_files for r in write_split_folders(images, again).collect()}
     assert counts == {(s, c): len(os.listdir(f"{again}/{s}/{c}")) for s in os.listdir(again) for c in os.listdir(f"{again}/{s}")}
     assert sum(counts.values()) == len(rows)
+
+
+def test_long_runs_of_words_are_cut_and_embedded_in_linear_time():
+    words = [f"w{i % 700}" for i in range(150_000)]
+    text = " ".join(words)
+    started = time.process_time()
+    chunks = chunk_with_offsets(text, 500_000)
+    assert time.process_time() - started < 10  # joining the run anew for each word takes minutes
+    assert " ".join(c["chunk"] for c in chunks) == text and len(chunks) == -(-len(text) // 500_000)
+    embedded = text_index.word_sign_embedding.func(pd.Series(["Red red  box", None, " "]))
+    signs = {w: 2.0 * np.unpackbits(np.frombuffer(blake2b(w.encode(), digest_size=8).digest(), np.uint8)) - 1 for w in ("red", "box")}
+    total = 2 * signs["red"] + signs["box"]
+    assert np.allclose(embedded[0], total / np.linalg.norm(total)) and embedded[1] is None and not embedded[2].any()
